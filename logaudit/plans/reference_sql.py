@@ -1,0 +1,54 @@
+"""DuckDB SQL stating what each query returns, over the tables as views.
+
+The SQL lives in ``sql/<what it computes>.sql``; tests run it with DuckDB
+over the same Parquet tables and compare the rows with the Spark query.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+# Query name -> file stating its result.
+QUERY_SQL = {
+    "accesses_by_membership": "accesses_by_membership",
+    "accesses_by_uri": "accesses_by_uri",
+    "unique_visitors_by_uri": "unique_visitors_by_uri",
+    "avg_response_size_by_uri": "avg_response_size_by_uri",
+    "success_count_by_uri": "success_count_by_uri",
+    "error_count_by_uri": "error_count_by_uri",
+    "status_flags": "status_flags",
+    "stamp_processed_at": "stamped_uris",
+    "pseudonymize_requests": "pseudonymized_requests",
+    "pseudonymize_ecommerce": "pseudonymized_ecommerce",
+    "minimize_requests": "minimized_requests",
+    "minimize_ecommerce": "minimized_ecommerce",
+    "pseudonymized_request_export": "request_export",
+    "pseudonymized_ecommerce_export": "ecommerce_export",
+    "request_audit": "uri_audit",
+    "ecommerce_audit": "membership_audit",
+    "request_audit_all_time": "uri_audit_all_time",
+    "ecommerce_audit_all_time": "membership_audit_all_time",
+    "conform_metrics": "conformed_uri_audit",
+    "scan_landing_glob": "landing_objects",
+    "ingest_once": "pending_objects",
+    "redelivered_files": "redelivered_objects",
+    "empty_batch_guard": "batch_guard",
+    "audit_control_totals": "batch_control_totals",
+    "request_audit_run": "uri_store_after_run",
+    "ecommerce_audit_run": "membership_store_after_run",
+    "upsert_uri": "uri_store_after_upsert",
+    "upsert_membership": "membership_store_after_upsert",
+    "header_mismatch_report": "header_mismatches",
+}
+
+
+def sql_file(name: str) -> str:
+    """The text of ``sql/<name>.sql``."""
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def query_sql(query: str) -> str:
+    """The reference SQL of a named query."""
+    return sql_file(QUERY_SQL[query])
