@@ -27,15 +27,18 @@ def unique_visitors(address_hash: str = "client_ip_hash") -> Column:
     return F.count_distinct(F.col(address_hash)).alias("unique_visitors")
 
 
-def approx_unique_visitors(address_hash: str = "client_ip_hash", rsd: float = 0.035, name: str = "unique_visitors") -> Column:
-    """HyperLogLog++ estimate of distinct non-NULL pseudonyms.
-
-    ``rsd`` 0.035 gives 1,024 registers (standard error about 3.3 %).  The
-    estimate is capped by the exact count of non-NULL pseudonyms, which
-    bounds it and keeps an all-NULL group at 0.
+def approx_unique_visitors(address_hash: str = "client_ip_hash", lg_k: int = 12, name: str = "unique_visitors") -> Column:
+    """Distinct non-NULL pseudonyms, estimated with a DataSketches HLL sketch.
+
+    With ``lg_k`` 12 the sketch has 4,096 buckets (relative standard error
+    about 1.6 %).  Below a few hundred distinct values it keeps the hashes
+    themselves, so small counts are practically exact and small groups carry
+    small buffers through the shuffle.  The estimate is capped by the exact
+    count of non-NULL pseudonyms, and an all-NULL group stays 0.
     """
     h = F.col(address_hash)
-    return F.least(F.approx_count_distinct(h, rsd), F.count(h)).alias(name)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(h, lg_k))
+    return F.least(F.coalesce(estimate, F.lit(0)), F.count(h)).alias(name)
 
 
 def avg_response_size(size: str = "response_size_bytes") -> Column:
@@ -79,7 +82,7 @@ def uri_metrics(df: DataFrame, key: str = "uri", address_hash: str = "client_ip_
     )
 
 
-def approx_uri_metrics(df: DataFrame, key: str = "uri", address_hash: str = "client_ip_hash", rsd: float = 0.035) -> DataFrame:
+def approx_uri_metrics(df: DataFrame, key: str = "uri", address_hash: str = "client_ip_hash", lg_k: int = 12) -> DataFrame:
     """As :func:`uri_metrics`, with distinct visitors estimated.
 
     Without an exact distinct count the aggregate needs one shuffle by
@@ -88,7 +91,7 @@ def approx_uri_metrics(df: DataFrame, key: str = "uri", address_hash: str = "cli
     """
     return df.groupBy(key).agg(
         total_accesses(),
-        approx_unique_visitors(address_hash, rsd),
+        approx_unique_visitors(address_hash, lg_k),
         avg_response_size(),
         success_count(),
         error_count(),

@@ -55,9 +55,9 @@ def request_audit(logs: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     return stamp(uri_metrics(minimize_requests(logs)), at)
 
 
-def approx_request_audit(logs: DataFrame, at: _dt.datetime | None = None, rsd: float = 0.035) -> DataFrame:
-    """The request audit with distinct visitors estimated by HyperLogLog++."""
-    return stamp(approx_uri_metrics(minimize_requests(logs), rsd=rsd), at)
+def approx_request_audit(logs: DataFrame, at: _dt.datetime | None = None, lg_k: int = 12) -> DataFrame:
+    """The request audit with distinct visitors estimated by an HLL sketch."""
+    return stamp(approx_uri_metrics(minimize_requests(logs), lg_k=lg_k), at)
 
 
 def ecommerce_audit(logs: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
