@@ -23,8 +23,12 @@ def total_accesses() -> Column:
 
 
 def unique_visitors(address_hash: str = "client_ip_hash") -> Column:
-    """Exact number of distinct non-NULL pseudonyms; 0 when all are NULL."""
-    return F.count_distinct(F.col(address_hash)).alias("unique_visitors")
+    """Exact number of distinct non-NULL pseudonyms; 0 when all are NULL.
+
+    The hex pseudonym is counted as its 32-byte digest, the same value in
+    half the width, which halves the key of the ``(uri, visitor)`` shuffle.
+    """
+    return F.count_distinct(F.unhex(F.col(address_hash))).alias("unique_visitors")
 
 
 def approx_unique_visitors(address_hash: str = "client_ip_hash", lg_k: int = 12, name: str = "unique_visitors") -> Column:

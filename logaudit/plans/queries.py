@@ -318,3 +318,20 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, out: str |
     out = out or os.path.join(new_workspace(spark, "quarantine"), "malformed_lines")
     malformed_lines(_lines(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def _run_rejects(spark: SparkSession, tables_dir: str, log_type: str, at: _dt.datetime | None) -> DataFrame:
+    ws = RunWorkspace(spark, tables_dir, log_type).initialise()
+    result = ws.run(at)
+    runs = [result.run_id] if result.status == "committed" else []
+    return ws.store.read_rejects(runs)
+
+
+def request_audit_run_rejects(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """The aggregate row a request run refuses to store (NULL uri), with its run id."""
+    return _run_rejects(spark, tables_dir, "requests", at)
+
+
+def ecommerce_audit_run_rejects(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """The aggregate row an e-commerce run refuses to store (NULL membership), with its run id."""
+    return _run_rejects(spark, tables_dir, "shop", at)
