@@ -30,7 +30,7 @@ from logaudit.operators.landing import (
 from logaudit.operators.quality import header_mismatches, malformed_counts, malformed_lines
 from logaudit.plans import jobs as J
 from logaudit.plans.run import StepHook, open_store, run_audit, stored_table
-from logaudit.schemas import URI_METRICS_SCHEMA
+from logaudit.schemas import LISTING_SCHEMA, URI_METRICS_SCHEMA
 from logaudit.session import new_workspace
 from logaudit.sinks.export import with_event_date, write_by_day
 from logaudit.sinks.ledger import Ledger
@@ -285,7 +285,10 @@ def _upsert(spark: SparkSession, tables_dir: str, log_type: str, at: _dt.datetim
     ws.store.write_base(read_table(spark, tables_dir, STORES[log_type]))
     logs = read_table(spark, tables_dir, LOGS[log_type])
     ws.store.write_run(1, ws.job.audit(logs, at))
-    return ws.store.read_latest([1])
+    # The run reads no landing object; its empty ledger entry is its commit.
+    ws.ledger.write_manifest(1, spark.createDataFrame([], LISTING_SCHEMA))
+    ws.ledger.commit(1, at or RUN_STAMP)
+    return ws.stored()
 
 
 def upsert_uri(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
