@@ -1,9 +1,7 @@
 """Which landing objects a run reads, and which rows belong to them.
 
 All of this works on listing and ledger tables, one row per object, so it
-is cheap next to the logs themselves.  The joins with the logs are plain
-equi-joins: Spark broadcasts the object side when its measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise.
+is cheap next to the logs themselves.
 """
 
 from __future__ import annotations
@@ -66,9 +64,21 @@ def redelivered_objects(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return listing.join(seen, "path").select("path", "log_type", "size_bytes", "modified_at", "last_run_id")
 
 
+# Largest object list sent to every task: about 100 bytes a path, so under
+# 50 MB.  Longer lists are joined by shuffling both sides, where adaptive
+# execution splits the partition of an object holding a large share of rows.
+BROADCAST_MAX_OBJECTS = 500_000
+
+
 def rows_of_objects(logs: DataFrame, objects: DataFrame, source_column: str = "source_file") -> DataFrame:
-    """Log rows whose source object is among ``objects``, repeated rows kept."""
+    """Log rows whose source object is among ``objects``, repeated rows kept.
+
+    The object list is counted first (it is one row per object, far smaller
+    than the logs) and broadcast only under ``BROADCAST_MAX_OBJECTS``.
+    """
     keys = objects.select(F.col("path").alias(source_column))
+    if keys.count() <= BROADCAST_MAX_OBJECTS:
+        keys = F.broadcast(keys)
     return logs.join(keys, source_column, "left_semi")
 
 

@@ -9,7 +9,6 @@ binding is positional and neither field reaches an output table.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -109,5 +108,3 @@ LINES_SCHEMA = StructType(
         StructField("line", StringType()),
     ]
 )
-
-FLAG_TYPE = BooleanType()
