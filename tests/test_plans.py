@@ -42,3 +42,12 @@ def test_approx_audit_one_shuffle(spark):
 def test_header_report_pushes_line_filter(spark):
     text = plan(q.header_mismatch_report(spark, tables("sf0.001")))
     assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,1)]" in text
+
+
+def test_stored_table_after_one_run_does_not_shuffle_the_snapshot(spark):
+    from logaudit.plans.queries import RUN_STAMP, RunWorkspace
+
+    ws = RunWorkspace(spark, tables("sf0.01"), "requests").initialise()
+    ws.run(RUN_STAMP)
+    assert count_shuffles(ws.stored()) == 0
+    assert "LeftAnti" in plan(ws.stored())
