@@ -18,7 +18,7 @@ def test_rows_of_objects_same_rows_without_broadcast(spark, monkeypatch):
     broadcast = landing.rows_of_objects(logs, objects)
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
     expected = sorted(map(repr, broadcast.collect()))
-    monkeypatch.setattr(landing, "BROADCAST_MAX_OBJECTS", 0)
+    monkeypatch.setattr(landing, "BROADCAST_MAX_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = landing.rows_of_objects(logs, objects)
@@ -34,7 +34,7 @@ def test_hot_object_rows_all_kept(spark, monkeypatch):
     rows = [("hot", i) for i in range(3000)] + [(f"o{i % 600}", i) for i in range(6000)]
     logs = spark.createDataFrame(rows, "source_file string, n int")
     objects = spark.createDataFrame([("hot",)] + [(f"o{i}",) for i in range(0, 600, 2)], "path string")
-    monkeypatch.setattr(landing, "BROADCAST_MAX_OBJECTS", 0)
+    monkeypatch.setattr(landing, "BROADCAST_MAX_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         got = landing.rows_of_objects(logs, objects)
