@@ -33,6 +33,7 @@ from logaudit.plans.run import StepHook, open_store, run_audit, stored_table
 from logaudit.schemas import LISTING_SCHEMA, URI_METRICS_SCHEMA
 from logaudit.session import new_workspace
 from logaudit.sinks.export import with_event_date, write_by_day
+from logaudit.sinks.fs import new_attempt_id
 from logaudit.sinks.ledger import Ledger
 from logaudit.sources.tables import read_table
 
@@ -284,10 +285,11 @@ def _upsert(spark: SparkSession, tables_dir: str, log_type: str, at: _dt.datetim
     ws = RunWorkspace(spark, tables_dir, log_type)
     ws.store.write_base(read_table(spark, tables_dir, STORES[log_type]))
     logs = read_table(spark, tables_dir, LOGS[log_type])
-    ws.store.write_run(1, ws.job.audit(logs, at))
+    attempt = new_attempt_id()
+    ws.store.write_run(1, attempt, ws.job.audit(logs, at))
     # The run reads no landing object; its empty ledger entry is its commit.
-    ws.ledger.write_manifest(1, spark.createDataFrame([], LISTING_SCHEMA))
-    ws.ledger.commit(1, at or RUN_STAMP)
+    ws.ledger.write_manifest(1, attempt, spark.createDataFrame([], LISTING_SCHEMA))
+    ws.ledger.commit(1, attempt, attempt, at or RUN_STAMP)
     return ws.stored()
 
 
@@ -319,14 +321,15 @@ def scan_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write malformed data lines to a quarantine table; returns that table."""
     out = out or os.path.join(new_workspace(spark, "quarantine"), "malformed_lines")
-    malformed_lines(_lines(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    malformed_lines(_lines(spark, tables_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
 def _run_rejects(spark: SparkSession, tables_dir: str, log_type: str, at: _dt.datetime | None) -> DataFrame:
     ws = RunWorkspace(spark, tables_dir, log_type).initialise()
     result = ws.run(at)
-    runs = [result.run_id] if result.status == "committed" else []
+    committed = ws.ledger.committed()
+    runs = {result.run_id: committed[result.run_id]} if result.status == "committed" else {}
     return ws.store.read_rejects(runs)
 
 
