@@ -52,5 +52,5 @@ def sql_file(name: str) -> str:
 
 
 def query_sql(query: str) -> str:
-    """The reference SQL of a named query."""
+    """The SQL stating the result of a named query."""
     return sql_file(QUERY_SQL[query])

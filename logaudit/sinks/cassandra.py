@@ -1,4 +1,4 @@
-"""Keyed metrics into a Cassandra-protocol database (Cassandra, ScyllaDB).
+"""Keyed metrics into a Cassandra-protocol database.
 
 A CQL insert overwrites the row with the same primary key, so appending a
 run's rows is an upsert by key.  The connector is a separate package

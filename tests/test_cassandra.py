@@ -11,6 +11,7 @@ from logaudit.sinks.cassandra import CASSANDRA_FORMAT, write_cassandra
 
 
 def test_write_needs_the_connector(spark):
+    # Metrics rows made up for the test.
     at = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([("Gold", 3), (None, 1)], "membership string, total_accesses long").withColumn("processed_at", F.lit(at))
     with pytest.raises(Exception) as err:

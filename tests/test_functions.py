@@ -7,6 +7,7 @@ from logaudit.functions import archived_path, escape_glob, is_error, is_landing_
 
 
 def test_sha256_vectors(spark):
+    # Documentation-range addresses, made up for the test.
     df = spark.createDataFrame([("192.0.2.1",), ("",), (None,), (" 192.0.2.1",)], "ip string")
     got = [r.h for r in df.select(sha256_hex("ip").alias("h")).collect()]
     assert got[0] == "37fcff24bf62035b2b08020afc08b4fecd4fcffce57ab23518e3561ff0fe76b9"
@@ -41,6 +42,7 @@ def test_status_flags_are_never_null(spark):
     ],
 )
 def test_landing_name_rule(spark, path, taken):
+    # Object names made up for the test.
     df = spark.createDataFrame([(path,)], "path string")
     assert df.select(is_landing_object("path", "s3a://b").alias("t")).first().t is taken
 

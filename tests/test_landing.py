@@ -30,7 +30,7 @@ def test_rows_of_objects_same_rows_without_broadcast(spark, monkeypatch):
 
 
 def test_hot_object_rows_all_kept(spark, monkeypatch):
-    # One object holds a third of the rows; the shuffled join keeps every row.
+    # Made-up rows: one object holds a third of them; the shuffled join keeps every row.
     rows = [("hot", i) for i in range(3000)] + [(f"o{i % 600}", i) for i in range(6000)]
     logs = spark.createDataFrame(rows, "source_file string, n int")
     objects = spark.createDataFrame([("hot",)] + [(f"o{i}",) for i in range(0, 600, 2)], "path string")

@@ -108,6 +108,7 @@ def test_upsert_replaces_whole_rows(spark, scratch):
 
 
 def test_minimize_refuses_missing_columns(spark):
+    # A made-up row.
     df = spark.createDataFrame([("1.2.3.4", "en")], "ip string, language string")
     with pytest.raises(ValueError):
         minimize(df, ["ip", "pay_methd"])
@@ -128,6 +129,7 @@ def test_conform_rejects_null_keys_and_missing_columns(spark):
 
 
 def test_latest_per_key(spark):
+    # Made-up versions of two keys.
     df = spark.createDataFrame([("a", 1, 10), ("a", 3, 30), ("b", 2, 20), ("a", 2, 20)], "k string, v int, version int")
     out = {r.k: r.v for r in latest_per_key(df, "k", "version").collect()}
     assert out == {"a": 3, "b": 2}
