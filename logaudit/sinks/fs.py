@@ -36,6 +36,25 @@ def subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     )
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob, in one listing call."""
+    p, fs = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else sorted(str(s.getPath().toString()) for s in found)
+
+
+def finished_partitions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(run_id, attempt)`` of every ``run_id=N/attempt=A`` folder under ``root``
+    whose write finished, found with one glob for their ``_SUCCESS`` markers."""
+    out = []
+    for marker in glob(spark, root.rstrip("/") + "/run_id=*/attempt=*/_SUCCESS"):
+        parts = marker.rstrip("/").split("/")
+        run, attempt = parts[-3], parts[-2]
+        if run.startswith("run_id=") and attempt.startswith("attempt="):
+            out.append((int(run[len("run_id="):]), attempt[len("attempt="):]))
+    return sorted(out)
+
+
 def new_attempt_id() -> str:
     """A fresh, time-ordered attempt name."""
     return f"a{int(time.time() * 1000):013d}{uuid.uuid4().hex[:8]}"
