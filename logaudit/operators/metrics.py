@@ -41,7 +41,7 @@ def approx_unique_visitors(address_hash: str = "client_ip_hash", lg_k: int = 12,
     count of non-NULL pseudonyms, and an all-NULL group stays 0.
     """
     h = F.col(address_hash)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(h, lg_k))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.unhex(h), lg_k))
     return F.least(F.coalesce(estimate, F.lit(0)), F.count(h)).alias(name)
 
 

@@ -65,3 +65,16 @@ def test_moves_left_by_a_stop_are_finished(spark, scratch):
     assert os.listdir(os.path.join(root, "raw", "logs")) == []
     got = {r.membership: r.total_accesses for r in stored_table(store, ledger).collect()}
     assert got == {"Premium": 4, "Normal": 2}
+
+
+def test_empty_runs_on_a_fresh_ledger(spark, scratch):
+    root = os.path.join(scratch, "bucket")
+    os.makedirs(os.path.join(root, "raw", "logs"))
+    with open(os.path.join(root, "raw", "logs", "h.csv"), "w") as fh:
+        fh.write(ECOMMERCE_HEADER + "\n")
+    args = ["run", "shop", "--root", root, "--store", os.path.join(scratch, "store"), "--ledger", os.path.join(scratch, "ledger")]
+    assert main(args) == 0
+    assert main(args) == 0
+    ledger = Ledger(spark, os.path.join(scratch, "ledger"))
+    assert ledger.committed_runs() == []
+    assert ledger.rows().count() == 0
