@@ -37,8 +37,9 @@ def approx_unique_visitors(address_hash: str = "client_ip_hash", lg_k: int = 12,
     With ``lg_k`` 12 the sketch has 4,096 buckets (relative standard error
     about 1.6 %).  Below a few hundred distinct values it keeps the hashes
     themselves, so small counts are practically exact and small groups carry
-    small buffers through the shuffle.  The estimate is capped by the exact
-    count of non-NULL pseudonyms, and an all-NULL group stays 0.
+    small buffers through the shuffle.  The sketch is fed the 32-byte digest
+    rather than its hex text.  The estimate is capped by the exact count of
+    non-NULL pseudonyms, and an all-NULL group stays 0.
     """
     h = F.col(address_hash)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.unhex(h), lg_k))
