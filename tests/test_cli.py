@@ -78,3 +78,22 @@ def test_empty_runs_on_a_fresh_ledger(spark, scratch):
     ledger = Ledger(spark, os.path.join(scratch, "ledger"))
     assert ledger.committed_runs() == []
     assert ledger.rows().count() == 0
+
+
+def test_redelivered_object_is_archived_beside_the_earlier_one(spark, scratch):
+    root = os.path.join(scratch, "shop-bucket")
+    raw = os.path.join(root, "raw", "logs")
+    os.makedirs(raw)
+    args = ["run", "shop", "--root", root, "--store", os.path.join(scratch, "store"), "--ledger", os.path.join(scratch, "ledger"), "--archive"]
+    with open(os.path.join(raw, "a.csv"), "w") as fh:
+        fh.write("\n".join([ECOMMERCE_HEADER] + ROWS[:1]) + "\n")
+    assert main(args) == 0
+    # The same name delivered again with other content.
+    with open(os.path.join(raw, "a.csv"), "w") as fh:
+        fh.write("\n".join([ECOMMERCE_HEADER] + ROWS[1:]) + "\n")
+    assert main(args) == 0
+    assert sorted(os.listdir(os.path.join(root, "archive", "logs"))) == ["a.csv", "a.v2.csv"]
+    store = open_store(spark, JOBS["shop"], os.path.join(scratch, "store"))
+    ledger = Ledger(spark, os.path.join(scratch, "ledger"))
+    got = {r.membership: r.total_accesses for r in stored_table(store, ledger).collect()}
+    assert got == {"Premium": 1, "Normal": 1}
