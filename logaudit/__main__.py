@@ -3,12 +3,14 @@
     spark-submit -m logaudit run requests --root s3a://bucket --store s3a://audit/uri --ledger s3a://audit/ledger
     python -m logaudit stream shop --root ... --store ... --ledger ... --checkpoint ...
     python -m logaudit audit requests --root ... --out ...
+    python -m logaudit compact requests --store ... --ledger ...
 
 ``run`` audits the objects not yet in the ledger, upserts the stored
 metrics and records the objects (``--archive`` also moves them to
 ``archive/logs/``); ``stream`` does the same as a file stream that archives
 what it consumed; ``audit`` writes a one-off audit of every pending object
-to a new Parquet path.
+to a new Parquet path; ``compact`` folds the committed runs of a store and
+its ledger into new snapshots, so later reads start from them.
 """
 
 from __future__ import annotations
@@ -29,10 +31,11 @@ from logaudit.streaming.archive import stream_audit
 def parser() -> argparse.ArgumentParser:
     ap = argparse.ArgumentParser(prog="logaudit", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = ap.add_subparsers(dest="command", required=True)
-    for name in ("run", "stream", "audit"):
+    for name in ("run", "stream", "audit", "compact"):
         p = sub.add_parser(name)
         p.add_argument("log_type", choices=sorted(JOBS))
-        p.add_argument("--root", required=True, help="landing bucket or folder holding raw/logs/")
+        if name != "compact":
+            p.add_argument("--root", required=True, help="landing bucket or folder holding raw/logs/")
         if name == "audit":
             p.add_argument("--out", required=True, help="new Parquet path for the audit")
         else:
@@ -54,6 +57,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     store = open_store(spark, job, args.store)
     ledger = Ledger(spark, args.ledger)
+    if args.command == "compact":
+        print(f"store snapshot up to run {store.compact(ledger.committed())}; ledger snapshot up to run {ledger.compact()}")
+        return 0
     if args.command == "run":
         result = run_audit(
             spark, job, list_landing(spark, args.root, job.log_type), csv_batch_reader(spark, job),

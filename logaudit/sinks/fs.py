@@ -55,6 +55,17 @@ def finished_partitions(spark: SparkSession, root: str) -> list[tuple[int, str]]
     return sorted(out)
 
 
+def finished_snapshots(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(upto, attempt)`` of every finished ``upto=N/attempt=A`` snapshot under ``root``."""
+    out = []
+    for marker in glob(spark, root.rstrip("/") + "/upto=*/attempt=*/_SUCCESS"):
+        parts = marker.rstrip("/").split("/")
+        upto, attempt = parts[-3], parts[-2]
+        if upto.startswith("upto=") and attempt.startswith("attempt="):
+            out.append((int(upto[len("upto="):]), attempt[len("attempt="):]))
+    return sorted(out)
+
+
 def new_attempt_id() -> str:
     """A fresh, time-ordered attempt name."""
     return f"a{int(time.time() * 1000):013d}{uuid.uuid4().hex[:8]}"

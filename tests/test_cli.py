@@ -97,3 +97,23 @@ def test_redelivered_object_is_archived_beside_the_earlier_one(spark, scratch):
     ledger = Ledger(spark, os.path.join(scratch, "ledger"))
     got = {r.membership: r.total_accesses for r in stored_table(store, ledger).collect()}
     assert got == {"Premium": 1, "Normal": 1}
+
+
+def test_runs_after_compaction_layer_on_the_snapshot(spark, scratch):
+    root = os.path.join(scratch, "shop-bucket")
+    raw = os.path.join(root, "raw", "logs")
+    os.makedirs(raw)
+    state = ["--store", os.path.join(scratch, "store"), "--ledger", os.path.join(scratch, "ledger")]
+    with open(os.path.join(raw, "a.csv"), "w") as fh:
+        fh.write("\n".join([ECOMMERCE_HEADER] + ROWS) + "\n")
+    assert main(["run", "shop", "--root", root] + state) == 0
+    assert main(["compact", "shop"] + state) == 0
+    with open(os.path.join(raw, "b.csv"), "w") as fh:
+        fh.write("\n".join([ECOMMERCE_HEADER] + ROWS[1:2]) + "\n")
+    assert main(["run", "shop", "--root", root] + state) == 0
+    store = open_store(spark, JOBS["shop"], os.path.join(scratch, "store"))
+    ledger = Ledger(spark, os.path.join(scratch, "ledger"))
+    got = {r.membership: r.total_accesses for r in stored_table(store, ledger).collect()}
+    assert got == {"Premium": 2, "Normal": 1}
+    assert ledger.committed_runs() == [1, 2]
+    assert sorted(r.path.rsplit("/", 1)[1] for r in ledger.rows().collect()) == ["a.csv", "b.csv"]
