@@ -57,42 +57,51 @@ def _shop(spark: SparkSession, d: str) -> DataFrame:
 
 
 def accesses_by_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accesses per exact membership value, NULL its own row."""
     return M.membership_metrics(_shop(spark, tables_dir))
 
 
 def accesses_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per exact URI, repeated and malformed rows included."""
     return _requests(spark, tables_dir).groupBy("uri").agg(M.total_accesses())
 
 
 def unique_visitors_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct pseudonymised visitors per URI."""
     logs = J.minimize_requests(_requests(spark, tables_dir))
     return logs.groupBy("uri").agg(M.unique_visitors())
 
 
 def approx_unique_visitors_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct visitors per URI estimated by a sketch, for volumes where exact counting costs too much."""
     logs = J.minimize_requests(_requests(spark, tables_dir))
     return logs.groupBy("uri").agg(M.approx_unique_visitors(name="approx_unique_visitors"))
 
 
 def avg_response_size_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean of non-NULL response sizes per URI over all statuses."""
     return _requests(spark, tables_dir).groupBy("uri").agg(M.avg_response_size())
 
 
 def success_count_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests with status exactly 200 per URI; 0, never NULL."""
     return _requests(spark, tables_dir).groupBy("uri").agg(M.success_count())
 
 
 def error_count_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests with status 400 or above per URI; 0, never NULL."""
     return _requests(spark, tables_dir).groupBy("uri").agg(M.error_count())
 
 
 def status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success and error flags of every request row."""
     return _requests(spark, tables_dir).select(
         "uri", "status_code", is_success().alias("is_success"), is_error().alias("is_error")
     )
 
 
 def stamp_processed_at(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """Each distinct URI stamped with the run's one processing time."""
     return M.stamp(_requests(spark, tables_dir).select("uri").distinct(), at)
 
 
@@ -100,18 +109,22 @@ def stamp_processed_at(spark: SparkSession, tables_dir: str, at: _dt.datetime |
 
 
 def pseudonymize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request rows plus the SHA-256 pseudonym of the client address."""
     return J.pseudonymize_requests(_requests(spark, tables_dir))
 
 
 def pseudonymize_ecommerce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-commerce rows plus the SHA-256 pseudonym of the address."""
     return J.pseudonymize_ecommerce(_shop(spark, tables_dir))
 
 
 def minimize_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request rows with the raw address replaced by its pseudonym."""
     return J.minimize_requests(_requests(spark, tables_dir))
 
 
 def minimize_ecommerce(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-commerce rows without address, language or payment method."""
     return J.minimize_ecommerce(_shop(spark, tables_dir))
 
 
@@ -146,14 +159,17 @@ def pseudonymized_ecommerce_export(spark: SparkSession, tables_dir: str, out: st
 
 
 def request_audit(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """The per-URI request audit of every request row."""
     return J.request_audit(_requests(spark, tables_dir), at)
 
 
 def approx_request_audit(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """The per-URI request audit with distinct visitors estimated."""
     return J.approx_request_audit(_requests(spark, tables_dir), at)
 
 
 def ecommerce_audit(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """The per-membership audit of every e-commerce row."""
     return J.ecommerce_audit(_shop(spark, tables_dir), at)
 
 
@@ -169,10 +185,12 @@ def request_audit_all_time(spark: SparkSession, tables_dir: str, at: _dt.datetim
 
 
 def ecommerce_audit_all_time(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """Access counts per membership over every object the job ever read."""
     return J.ecommerce_audit(_ever_read(_shop(spark, tables_dir), "shop"), at)
 
 
 def conform_metrics(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """The request audit fitted to the keyed table's columns; NULL-key rows go to the rejects."""
     accepted, _ = conform(request_audit(spark, tables_dir, at), URI_METRICS_SCHEMA, "uri")
     return accepted
 
@@ -185,15 +203,18 @@ def _listing(spark: SparkSession, d: str) -> DataFrame:
 
 
 def scan_landing_glob(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed objects that each log type's landing glob reads."""
     return _listing(spark, tables_dir).select("path", "log_type")
 
 
 def ingest_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing object versions no ledger row records: what the next run reads."""
     pending = pending_objects(_listing(spark, tables_dir), read_table(spark, tables_dir, "ingest_ledger"))
     return pending.select("path", "log_type", "size_bytes", "modified_at")
 
 
 def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects processed before but now listed in another version, with the last run that read them."""
     return redelivered_objects(_listing(spark, tables_dir), read_table(spark, tables_dir, "ingest_ledger"))
 
 
@@ -214,16 +235,19 @@ def _per_log_type(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 
 def audit_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each log type's pending batch, with and without a usable key."""
     totals = _batches(spark, tables_dir).groupBy("log_type").agg(
         F.count(F.lit(1)).alias("batch_rows"),
         F.count_if("_keyed").alias("keyed_rows"),
         F.count_if(~F.col("_keyed")).alias("null_key_rows"),
     )
     out = _per_log_type(spark, totals)
-    return out.select("log_type", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("batch_rows", "keyed_rows", "null_key_rows")])
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("batch_rows", "keyed_rows", "null_key_rows")]
+    return out.select("log_type", *counts)
 
 
 def empty_batch_guard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each log type's pending batch has rows, so an empty run writes nothing."""
     objects = ingest_once(spark, tables_dir).groupBy("log_type").agg(F.count(F.lit(1)).alias("pending_objects"))
     rows = _batches(spark, tables_dir).groupBy("log_type").agg(F.count(F.lit(1)).alias("batch_rows"))
     out = _per_log_type(spark, objects).join(rows, "log_type", "left")
@@ -311,10 +335,12 @@ def _lines(spark: SparkSession, d: str) -> DataFrame:
 
 
 def header_mismatch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing objects whose first line is not the declared header."""
     return header_mismatches(_lines(spark, tables_dir))
 
 
 def scan_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing object, data lines and those the tolerant scan keeps with NULLs."""
     return malformed_counts(_lines(spark, tables_dir))
 
 
