@@ -41,6 +41,8 @@ QUERY_SQL = {
     "upsert_uri": "uri_store_after_upsert",
     "upsert_membership": "membership_store_after_upsert",
     "header_mismatch_report": "header_mismatches",
+    "scan_malformed_rows": "malformed_line_counts",
+    "quarantine_malformed_lines": "malformed_lines",
     "request_audit_run_rejects": "uri_run_rejects",
     "ecommerce_audit_run_rejects": "membership_run_rejects",
 }
