@@ -282,10 +282,15 @@ class RunWorkspace:
     def run(self, at: _dt.datetime | None = RUN_STAMP, after_step: StepHook | None = None):
         logs = read_table(self.spark, self.tables_dir, LOGS[self.job.log_type])
         listing = _listing(self.spark, self.tables_dir)
-        return run_audit(
-            self.spark, self.job, listing, lambda objects: rows_of_objects(logs, objects),
-            self.store, self.ledger, at, after_step=after_step,
-        )
+        batches: dict[int, DataFrame] = {}
+
+        def read_batch(objects: DataFrame) -> DataFrame:
+            # The probe for rows and the audit read the same manifest; plan its join once.
+            if id(objects) not in batches:
+                batches[id(objects)] = rows_of_objects(logs, objects)
+            return batches[id(objects)]
+
+        return run_audit(self.spark, self.job, listing, read_batch, self.store, self.ledger, at, after_step=after_step)
 
     def stored(self) -> DataFrame:
         return stored_table(self.store, self.ledger)
