@@ -1,6 +1,7 @@
 """Command line: run an audit job against a landing bucket.
 
-    spark-submit -m logaudit run requests --root s3a://bucket --store s3a://audit/uri --ledger s3a://audit/ledger
+    python -m logaudit run requests --root s3a://bucket --store s3a://audit/uri --ledger s3a://audit/ledger
+    spark-submit --py-files logaudit.zip logaudit/__main__.py run requests --root ... --store ... --ledger ...
     python -m logaudit stream shop --root ... --store ... --ledger ... --checkpoint ...
     python -m logaudit audit requests --root ... --out ...
     python -m logaudit compact requests --store ... --ledger ...
