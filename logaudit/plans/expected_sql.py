@@ -44,6 +44,7 @@ QUERY_SQL = {
     "scan_malformed_rows": "malformed_line_counts",
     "quarantine_malformed_lines": "malformed_lines",
     "request_audit_run_rejects": "uri_run_rejects",
+    "uri_store_compaction": "uri_store_after_run",
     "ecommerce_audit_run_rejects": "membership_run_rejects",
 }
 

@@ -372,3 +372,16 @@ def request_audit_run_rejects(spark: SparkSession, tables_dir: str, at: _dt.date
 def ecommerce_audit_run_rejects(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
     """The aggregate row an e-commerce run refuses to store (NULL membership), with its run id."""
     return _run_rejects(spark, tables_dir, "shop", at)
+
+
+def uri_store_compaction(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """The stored URI table after one request run, read back from a new snapshot.
+
+    Folding the committed runs into a snapshot must not change what readers
+    see; afterwards reads scan the snapshot alone.
+    """
+    ws = RunWorkspace(spark, tables_dir, "requests").initialise()
+    ws.run(at)
+    ws.store.compact(ws.ledger.committed())
+    ws.ledger.compact()
+    return ws.stored()
