@@ -117,3 +117,23 @@ def test_runs_after_compaction_layer_on_the_snapshot(spark, scratch):
     assert got == {"Premium": 2, "Normal": 1}
     assert ledger.committed_runs() == [1, 2]
     assert sorted(r.path.rsplit("/", 1)[1] for r in ledger.rows().collect()) == ["a.csv", "b.csv"]
+
+
+def test_one_off_audit_writes_a_new_table(spark, scratch):
+    from logaudit.schemas import REQUEST_HEADER
+
+    root = os.path.join(scratch, "bucket")
+    os.makedirs(os.path.join(root, "raw", "logs"))
+    # Made-up request lines for the test.
+    lines = [
+        "2024-01-01 10:00:00,192.0.2.1,GET,/a,200,10,curl/8",
+        "2024-01-01 10:00:01,192.0.2.2,GET,/a,404,30,curl/8",
+        "2024-01-01 10:00:02,,GET,/b,304,0,curl/8",
+    ]
+    with open(os.path.join(root, "raw", "logs", "x.csv"), "w") as fh:
+        fh.write("\n".join([REQUEST_HEADER] + lines) + "\n")
+    out = os.path.join(scratch, "audit")
+    assert main(["audit", "requests", "--root", root, "--out", out]) == 0
+    got = {r.uri: (r.total_accesses, r.unique_visitors, r.avg_response_size, r.success_count, r.error_count)
+           for r in spark.read.parquet(out).collect()}
+    assert got == {"/a": (2, 2, 20.0, 1, 1), "/b": (1, 0, 0.0, 0, 0)}
