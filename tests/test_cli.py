@@ -137,3 +137,20 @@ def test_one_off_audit_writes_a_new_table(spark, scratch):
     got = {r.uri: (r.total_accesses, r.unique_visitors, r.avg_response_size, r.success_count, r.error_count)
            for r in spark.read.parquet(out).collect()}
     assert got == {"/a": (2, 2, 20.0, 1, 1), "/b": (1, 0, 0.0, 0, 0)}
+
+
+def test_stream_command_archives_and_stores(spark, scratch):
+    root = os.path.join(scratch, "shop-bucket")
+    os.makedirs(os.path.join(root, "raw", "logs"))
+    with open(os.path.join(root, "raw", "logs", "a.csv"), "w") as fh:
+        fh.write("\n".join([ECOMMERCE_HEADER] + ROWS) + "\n")
+    state = ["--store", os.path.join(scratch, "store"), "--ledger", os.path.join(scratch, "ledger"),
+             "--checkpoint", os.path.join(scratch, "checkpoint")]
+    assert main(["stream", "shop", "--root", root] + state) == 0
+    assert main(["stream", "shop", "--root", root] + state) == 0
+    assert os.listdir(os.path.join(root, "archive", "logs")) == ["a.csv"]
+    store = open_store(spark, JOBS["shop"], os.path.join(scratch, "store"))
+    ledger = Ledger(spark, os.path.join(scratch, "ledger"))
+    got = {r.membership: r.total_accesses for r in stored_table(store, ledger).collect()}
+    assert got == {"Premium": 2, "Normal": 1}
+    assert ledger.committed_runs() == [1]
