@@ -1,7 +1,6 @@
 """The distinct-visitor estimate stays within its stated error."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from logaudit.plans import queries as q
 from tests.conftest import tables

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from logaudit.schemas import MEMBERSHIP_METRICS_SCHEMA

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from logaudit.functions import archived_path, escape_glob, is_error, is_landing_object, is_success, sha256_hex, utc_date
 

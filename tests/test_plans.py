@@ -1,7 +1,5 @@
 """Plan shape: shuffles, pruning, no Python in the hot path."""
 
-import pytest
-
 from logaudit.plans import queries as q
 from tests.conftest import tables
 

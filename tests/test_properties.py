@@ -1,7 +1,5 @@
 """Laws of the request audit on generated rows, against a brute-force count."""
 
-import collections
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
