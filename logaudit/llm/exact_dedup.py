@@ -3,14 +3,17 @@
 Copies are merged in three steps, so that no task ever meets a whole group:
 within each input task, then among the tasks that share a salt, then among the
 salts. Every step groups by the digest and the full content, so a digest shared
-by different contents merges nothing.
+by different contents merges nothing. Documents then find their group by digest,
+and by content too where a digest has several.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logaudit.llm.kept import keep
+
 BLANKS = " \t\n\x0b\x0c\r"
 SALTS = 32
 """Groups that the input tasks are dealt to before the global merge."""
@@ -21,13 +24,20 @@ def content(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), BLANKS, "")
 
 
+def digest(body: Column) -> Column:
+    return F.sha2(body, 256)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     body = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), content(F.col("text")).alias("content"))
-    return body.withColumn("digest", F.sha2("content", 256))
+    return body.withColumn("digest", digest(F.col("content")))
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
-    """One row per distinct content: ``digest``, ``content``, ``keep_id``, ``group_size``."""
+    """One row per distinct content: ``digest``, ``keep_id``, ``group_size`` and ``clash``.
+
+    ``clash`` is the content where others have the same digest, else null.
+    """
     # The smallest struct is the longest original text, then the smallest id; null ids come last.
     order = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
     salted = (
@@ -36,11 +46,14 @@ def copy_groups(docs: DataFrame) -> DataFrame:
         .groupBy("digest", "content", "salt")
         .agg(F.min(order).alias("best"), F.count(F.lit(1)).alias("rows"))
     )
-    return (
-        salted.groupBy("digest", "content")
+    contents = F.count(F.lit(1)).over(Window.partitionBy("digest"))
+    groups = (
+        salted.repartition("digest")
+        .groupBy("digest", "content")
         .agg(F.min("best").alias("best"), F.sum("rows").alias("group_size"))
-        .select("digest", "content", F.col("best.doc_id").alias("keep_id"), "group_size")
+        .select("digest", F.col("best.doc_id").alias("keep_id"), "group_size", F.when(contents > 1, F.col("content")).alias("clash"))
     )
+    return keep(groups, "copy-groups")
 
 
 def exact_copies(docs: DataFrame) -> DataFrame:
@@ -53,17 +66,20 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     stays only where its whole group has none; rows repeating the kept
     ``doc_id`` are all marked kept. Other columns are ignored.
     """
-    copied = copy_groups(docs).filter("group_size > 1")
-    single = F.col("group_size").isNull()
+    groups = copy_groups(docs)
+    same = F.col("docs.digest") == F.col("groups.digest")
+    if not groups.filter("clash IS NOT NULL").isEmpty():
+        same &= F.coalesce(F.col("docs.content") == F.col("groups.clash"), F.lit(True))
     return (
         _keyed(docs)
-        .join(copied, ["digest", "content"], "left")
+        .alias("docs")
+        .join(groups.alias("groups"), same)
         .select(
-            "doc_id",
-            F.when(single, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-            F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-            (single | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
-            F.col("digest").alias("text_sha256"),
+            "docs.doc_id",
+            "keep_id",
+            "group_size",
+            F.col("docs.doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+            F.col("docs.digest").alias("text_sha256"),
         )
     )
 
@@ -76,7 +92,7 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     winners = copy_groups(docs).select("keep_id", "digest")
     marked = docs.alias("docs").join(
         winners.alias("winners"),
-        F.col("docs.doc_id").eqNullSafe(F.col("winners.keep_id")) & (F.sha2(content(F.col("docs.text")), 256) == F.col("winners.digest")),
+        F.col("docs.doc_id").eqNullSafe(F.col("winners.keep_id")) & (digest(content(F.col("docs.text"))) == F.col("winners.digest")),
         "left_semi",
     )
     return marked.distinct()
