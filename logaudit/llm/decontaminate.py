@@ -2,7 +2,7 @@
 
 A seed hashes only some words of a short span, so a passage with a changed word
 still shares the seeds that skip it. Every benchmark position is hashed, and
-every fourth position of the documents: any copied run of ``MIN_WORDS`` words
+every second position of the documents: any copied run of ``MIN_WORDS`` words
 holds a hashed span. Hits name an alignment of item and document, on which all
 words are then compared.
 """
@@ -17,7 +17,7 @@ from logaudit.llm.kept import keep
 MASKS = ("11101011", "11010111", "10111101")
 """Words of a span that count (1) or are ignored (0)."""
 SPAN = 8
-STRIDE = 4
+STRIDE = 2
 MIN_WORDS = SPAN + STRIDE - 1
 """Shorter items are too common as phrases to count as leaked."""
 MIN_SHARE = 50

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logaudit.llm import chat, decontaminate, exact_dedup, mixing
+from logaudit.llm import chat, decontaminate, exact_dedup, language, mixing, toxicity, warc
 from logaudit.sources.tables import read_table
 
 
@@ -26,3 +26,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     return mixing.mix(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    return toxicity.toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document."""
+    return language.predict_languages(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: digests, sizes and revisits."""
+    return warc.archived_pages(read_table(spark, tables_dir, "pages"))

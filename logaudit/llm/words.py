@@ -19,7 +19,10 @@ SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
+"""Bytes between words."""
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+"""Bytes between words where punctuation is to be left out as well."""
 _TO_LOWER = np.arange(256, dtype=np.uint8)
 _TO_LOWER[65:91] += 32
 _powers: dict[int, np.ndarray] = {}
@@ -71,7 +74,7 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return range_hashes(words, starts, starts + width)
 
 
-def cut_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
+def cut_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Iterator[Words]:
     """Words of every text, null as empty, in slices of bounded size."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
@@ -83,13 +86,13 @@ def cut_words(texts: pa.Array, lower: bool = False) -> Iterator[Words]:
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1)
         part = data[bounds[first] : bounds[last]]
-        yield _cut(first, _TO_LOWER[part] if lower else part, bounds[first : last + 1] - bounds[first])
+        yield _cut(first, _TO_LOWER[part] if lower else part, bounds[first : last + 1] - bounds[first], between)
         first = last
 
 
-def _cut(first: int, data: np.ndarray, bounds: np.ndarray) -> Words:
+def _cut(first: int, data: np.ndarray, bounds: np.ndarray, between: np.ndarray) -> Words:
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(between[data], out=inside[1:-1])
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     filled = bounds[:-1] < bounds[1:]
