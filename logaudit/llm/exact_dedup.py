@@ -87,12 +87,11 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row left of each group of equal texts, columns unchanged.
 
-    Wholly repeated rows collapse to one.
+    Wholly repeated rows collapse to one. Rows without ``doc_id`` stay only where no
+    equal text has one, and then one of them does.
     """
-    winners = copy_groups(docs).select("keep_id", "digest")
-    marked = docs.alias("docs").join(
-        winners.alias("winners"),
-        F.col("docs.doc_id").eqNullSafe(F.col("winners.keep_id")) & (digest(content(F.col("docs.text"))) == F.col("winners.digest")),
-        "left_semi",
-    )
-    return marked.distinct()
+    groups = copy_groups(docs)
+    named = docs.alias("docs").join(groups.alias("groups"), F.col("docs.doc_id") == F.col("groups.keep_id"), "left_semi").distinct()
+    unnamed = docs.filter("doc_id IS NULL").withColumn("_digest", digest(content(F.col("text")))).dropDuplicates(["_digest"])
+    alone = unnamed.alias("docs").join(groups.filter("keep_id IS NULL").alias("groups"), F.col("docs._digest") == F.col("groups.digest"), "left_semi")
+    return named.union(alone.drop("_digest"))

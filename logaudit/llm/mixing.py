@@ -163,3 +163,18 @@ def _limits(rated: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(fits, F.col("bin"))), F.lit(-DRAWS - 1)).alias("limit"),
         (F.max("whole") + F.coalesce(F.max(F.when(fits, F.col("more"))), F.lit(0))).alias("others"),
     )
+
+
+def mixed_documents(docs: DataFrame, share: float = SHARE, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
+    """The mix itself: a row of ``docs`` for every copy taken, numbered by ``copy``.
+
+    A copy that is cut keeps its first words, joined by one space.
+    """
+    taken = mix(docs, share, weights).filter("taken > 0").select("doc_id", "size", "taken").distinct()
+    copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    words = F.array_remove(F.split(F.translate("text", "\t\n\x0b\x0c\r", "     "), " "), "")
+    text = F.when(left >= F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
+    joined = docs.alias("docs").join(taken.alias("taken"), F.col("docs.doc_id").eqNullSafe(F.col("taken.doc_id")))
+    copied = joined.select("docs.*", "taken.size", "taken.taken", F.explode(copies).alias("copy"))
+    return copied.select(*(text.alias(name) if name == "text" else name for name in docs.columns), "copy")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logaudit.llm import chat, decontaminate, exact_dedup, language, mixing, toxicity, warc
+from logaudit.llm import chat, decontaminate, exact_dedup, language, mixing, passages, similar, toxicity, warc
 from logaudit.sources.tables import read_table
 
 
@@ -41,3 +41,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back: digests, sizes and revisits."""
     return warc.archived_pages(read_table(spark, tables_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the smallest id it is linked to by overlapping word sequences."""
+    return similar.similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that each document loses to passages found elsewhere, and a digest of the rest."""
+    return passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("text")

@@ -127,21 +127,26 @@ def _fit_scale(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return slope, -slope * float(cut)
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel | None:
-    """Learn from ``doc_id``, ``text`` and ``toxic`` (0 or 1; other rows are left out).
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
+    """Learn from documents whose label ``toxic`` is 0 or 1.
 
-    A fifth of the rows sets the scale of the scores, the others are counted, as
+    A fifth of the labels sets the scale of the scores, the others are counted, as
     many toxic as ordinary ones. Returns None unless both classes occur.
     """
-    rows = labelled.filter("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
-    scale = draw % 5 == 0
-    sizes = {row["toxic"]: row["count"] for row in rows.groupBy("toxic").count().collect()}
+    known = labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
+    scale = draw % 5 == 0
+
+    def sampled(labels: DataFrame, of_toxic: float, of_ordinary: float) -> DataFrame:
+        """Texts of a sample so small that its ids can go to every executor."""
+        share = F.when(F.col("toxic") == 1, of_toxic).otherwise(of_ordinary)
+        return docs.select("doc_id", "text").join(F.broadcast(labels.filter(F.shiftright(draw, 3) < share * (1 << 17))), "doc_id")
+
     wanted = min(MAX_LABELLED, *sizes.values())
-    share = F.when(F.col("toxic") == 1, wanted / sizes[1]).otherwise(wanted / sizes[0])
-    sample = rows.filter(~scale & (F.shiftright(draw, 3) < share * (1 << 17)))
+    sample = sampled(known.filter(~scale), wanted / sizes[1], wanted / sizes[0])
     counts = (
         sample.select("text", "toxic")
         .mapInArrow(_count, "toxic long, gram long, n long")
@@ -154,7 +159,7 @@ def learn_toxicity(labelled: DataFrame) -> ToxicityModel | None:
         return None
     model = compare_classes(*(counts[name].to_numpy().astype(kind) for name, kind in (("gram", np.uint64), ("ordinary", float), ("toxic", float))))
     most = min(1.0, MAX_LABELLED / max(sizes.values()))
-    tried = _differences(rows.filter(scale & (F.shiftright(draw, 3) < most * (1 << 17))), model, "toxic").toArrow()
+    tried = _differences(sampled(known.filter(scale), most, most), model, "toxic").toArrow()
     if len(tried):
         model.slope, model.intercept = _fit_scale(tried["difference"].to_numpy(), tried["toxic"].to_numpy())
     return model
@@ -177,8 +182,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out_fold: int = 0)
     empty texts get the score of an empty text, repeated rows equal scores, and
     without labels of both classes every score is 0.
     """
-    known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic").distinct()
-    model = learn_toxicity(docs.filter(~in_fold(F.col("doc_id"), held_out_fold)).select("doc_id", "text").join(known, "doc_id"))
+    model = learn_toxicity(docs, labels.filter(~in_fold(F.col("doc_id"), held_out_fold)))
     if model:
         scored = _differences(docs, model, "doc_id").withColumn("score", 1 / (1 + F.exp(-(F.col("difference") * model.slope + model.intercept))))
     else:
