@@ -19,17 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logaudit.llm.blocks import deal, pack_codes, partitions, repeated, to_partitions, unpack_codes
+from logaudit.llm.blocks import deal, pack_codes, pack_rising, partitions, repeated, to_partitions, unpack_codes, unpack_rising
 from logaudit.llm.components import components
 from logaudit.llm.kept import keep
 from logaudit.llm.words import cut_words, mix, range_hashes, window_hashes
 
 SHINGLE_WORDS = 5
 CHUNK_SHINGLES = 2_000_000
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
 """Documents of a large cluster that are multiplied with as many others at once."""
 BLOCK_COLUMNS = 4096
 MOST = 65_535
@@ -66,109 +67,94 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), pa.array(names.view(np.int64))], ["doc_id", "n_shingles", "set_id"])
 
 
-BLOCK = "part int, sets binary, sizes binary, owners binary, codes binary, uses binary"
+ROW = "part int, chunk long, owners binary, codes binary, uses binary, sets binary, sizes binary"
+KINDS = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
 
 
-def _block(part: int, names: np.ndarray, sizes: np.ndarray, owners: np.ndarray, codes: bytes, uses: np.ndarray | None = None) -> pa.RecordBatch:
-    """Codes with the sets that own them; only sets that own any are named."""
-    used, owners = np.unique(owners, return_inverse=True)
-    columns = {
-        "part": pa.array([part], pa.int32()),
-        "sets": pa.array([names[used].tobytes()], pa.binary()),
-        "sizes": pa.array([sizes[used].astype(np.int32).tobytes()], pa.binary()),
-        "owners": pa.array([owners.astype(np.uint32).tobytes()], pa.binary()),
-        "codes": pa.array([codes], pa.binary()),
-        "uses": pa.array([None if uses is None else uses.tobytes()], pa.binary()),
-    }
-    return pa.RecordBatch.from_pydict(columns)
-
-
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray] | None:
-    """Of all blocks: set and set size of each code, the codes as bytes, and their uses."""
-    names, sizes, codes, uses = [], [], [], []
-    for batch in batches:
-        for row in batch.to_pylist():
-            owners = np.frombuffer(row["owners"], dtype=np.uint32)
-            names.append(np.frombuffer(row["sets"], dtype=np.uint64)[owners])
-            sizes.append(np.frombuffer(row["sizes"], dtype=np.int32)[owners])
-            codes.append(np.frombuffer(row["codes"], dtype=np.uint64) if row["uses"] else unpack_codes(row["codes"]))
-            uses.append(np.frombuffer(row["uses"] or b"", dtype=np.uint16))
-    return [np.concatenate(column) for column in (names, sizes, codes, uses)] if names else None
+def _row(part: int, chunk: int, **columns: bytes) -> pa.RecordBatch:
+    """One block: codes and the chunk's sets that own them, or the names and sizes of all its sets."""
+    names = [field.split()[0] for field in ROW.split(", ")]
+    values = {"part": part, "chunk": chunk} | columns
+    return pa.RecordBatch.from_arrays([pa.array([values.get(name)], kind) for name, kind in zip(names, KINDS)], names)
 
 
 def _by_shingle(count: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         waiting, size = [], 0
         for batch in batches:
             for found in shingle_sets(batch.column(0)):
                 waiting.append(found)
                 size += len(found[0])
                 if size >= CHUNK_SHINGLES:
-                    yield from _send_sets(waiting, count)
+                    yield from _send_sets(number, waiting, count)
+                    number += 1
                     waiting, size = [], 0
         if waiting:
-            yield from _send_sets(waiting, count)
+            yield from _send_sets(number, waiting, count)
 
     return send
 
 
-def _send_sets(found: list, count: int) -> Iterator[pa.RecordBatch]:
+def _send_sets(chunk: int, found: list, count: int) -> Iterator[pa.RecordBatch]:
     codes, sizes, names = (np.concatenate(column) for column in zip(*found))
     owner = np.repeat(np.arange(len(sizes)), sizes)
     once = np.zeros(len(names), dtype=bool)
     once[np.unique(names, return_index=True)[1]] = True  # copies within the chunk count once
     codes, owner = codes[once[owner]], owner[once[owner]]
+    yield _row(chunk % count, chunk, sets=names.tobytes(), sizes=sizes.astype(np.int64).tobytes())
     for part, places in deal(codes, count):
-        yield _block(part, names, sizes, owner[places], pack_codes(codes[places]))
-
-
-def _by_set(count: int):
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Return shingles that several sets have to these sets, with the number of uses."""
-        blocks = _read_blocks(batches)
-        if blocks is None:
-            return
-        names, sizes, codes, _ = blocks
-        uses, _ = repeated(codes)
-        shared = uses > 1
-        if not shared.any():
-            return
-        names, sizes, codes, uses = names[shared], sizes[shared], codes[shared], np.minimum(uses[shared], MOST).astype(np.uint16)
-        # Every partition has its own shingles, so its number completes their codes.
-        from pyspark import TaskContext
-
-        codes |= np.uint64(TaskContext.get().partitionId()) << np.uint64(48)
-        known, place = np.unique(names, return_index=True)
-        owner = np.searchsorted(known, names)
-        part = (known % np.uint64(count)).astype(np.int64)[owner]
-        order = np.lexsort((owner, part))
-        bounds = np.searchsorted(part[order], np.arange(count + 1))
-        for number in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[number] : bounds[number + 1]]
-            yield _block(int(number), known, sizes[place], owner[own], codes[own].tobytes(), uses[own])
-
-    return send
+        yield _row(part, chunk, owners=pack_rising(owner[places]), codes=pack_codes(codes[places]))
 
 
-def _linkable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sets with enough shared shingles for a link, rarest shingles first."""
-    blocks = _read_blocks(batches)
-    if blocks is None:
+def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Return to each chunk its shingles that others have too, with the number of their uses."""
+    chunks, owners, codes = [], [], []
+    for batch in batches:
+        for i, packed in enumerate(batch.column(3)):
+            if packed.is_valid:
+                chunks.append(batch.column(1)[i].as_py())
+                owners.append(unpack_rising(batch.column(2)[i].as_py()))
+                codes.append(unpack_codes(packed.as_py()))
+            else:
+                yield batch.slice(i, 1)
+    if not codes:
         return
-    names, sizes, codes, uses = blocks
-    order = np.lexsort((codes, uses, names))
-    names, sizes, codes = names[order], sizes[order], codes[order]
-    new = np.ones(len(names), dtype=bool)
-    new[1:] = (names[1:] != names[:-1]) | (codes[1:] != codes[:-1])
-    names, sizes, codes = names[new], sizes[new], codes[new]
-    starts = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-    for start, end in zip(starts, np.append(starts[1:], len(names))):
-        least = -(-3 * int(sizes[start]) // 4)
-        if end - start >= least:
-            shared = pa.array([codes[start:end].view(np.int64)], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_pydict(
-                {"set_id": pa.array(names[start : start + 1].view(np.int64)), "n": pa.array([int(sizes[start])]), "first": pa.array([int(end - start - least + 1)], pa.int32()), "shingles": shared}
-            )
+    bounds = np.cumsum([len(part) for part in codes])[:-1]
+    uses = np.split(repeated(np.concatenate(codes))[0], bounds)
+    # Each partition has shingles of its own, so its number completes their codes.
+    partition = np.uint64(TaskContext.get().partitionId() << 48)
+    for chunk, owner, own, times in zip(chunks, owners, codes, uses):
+        shared = times > 1
+        if shared.any():
+            yield _row(0, chunk, owners=pack_rising(owner[shared]), codes=(own[shared] | partition).tobytes(), uses=np.minimum(times[shared], MOST).astype(np.uint16).tobytes())
+
+
+def _linkable(table: pa.Table) -> pa.Table:
+    """Sets of one chunk with enough shared shingles for a link, rarest shingles first."""
+    rows = table.select(["owners", "codes", "uses", "sets", "sizes"]).to_pylist()
+    layout = next(row for row in rows if row["sets"] is not None)
+    names, sizes = (np.frombuffer(layout[name], dtype=np.int64) for name in ("sets", "sizes"))
+    blocks = [row for row in rows if row["codes"] is not None]
+    owners = np.concatenate([np.zeros(0, np.int64), *(unpack_rising(row["owners"]) for row in blocks)])
+    codes = np.frombuffer(b"".join(row["codes"] for row in blocks), dtype=np.uint64)
+    uses = np.frombuffer(b"".join(row["uses"] for row in blocks), dtype=np.uint16)
+    least = -(-3 * sizes // 4)
+    shared = np.bincount(owners, minlength=len(names))
+    enough = (shared >= least) & (sizes > 0)
+    stays = enough[owners]
+    owners, codes, uses = owners[stays], codes[stays], uses[stays]
+    order = np.lexsort((codes, uses, owners))
+    found = np.flatnonzero(enough)
+    offsets = np.concatenate([[0], np.cumsum(shared[found])]).astype(np.int32)
+    return pa.table(
+        {
+            "set_id": names[found],
+            "n": sizes[found],
+            "first": (shared - least + 1)[found].astype(np.int32),
+            "shingles": pa.ListArray.from_arrays(pa.array(offsets), pa.array(codes[order].view(np.int64))),
+        }
+    )
 
 
 def _multiply(table: pa.Table) -> pa.Table:
@@ -185,12 +171,14 @@ def _multiply(table: pa.Table) -> pa.Table:
         part[rows[own], columns[own] - start] = 1
         overlap += part @ part.T
     # 100 * shared >= 75 * union, where the union is both sizes less the shared ones.
-    linked = 7 * overlap.astype(np.int64) >= 3 * (sizes[:, None] + sizes[None, :])
+    linked = np.empty(overlap.shape, dtype=bool)
+    for i, size in enumerate(sizes):
+        linked[i] = 7 * overlap[i].astype(np.int64) >= 3 * (size + sizes)
     np.fill_diagonal(linked, True)
     reached, before = names, None
     while before is None or (reached != before).any():
         before = reached
-        reached = np.where(linked, reached[None, :], np.iinfo(np.int64).max).min(axis=1)
+        reached = np.array([before[row].min() for row in linked])
     far = reached != names
     return pa.table({"a": names[far], "b": reached[far]})
 
@@ -211,9 +199,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     kind = rows.schema["doc_id"].dataType.simpleString()
     described = keep(rows.mapInArrow(_describe, f"doc_id {kind}, n_shingles long, set_id long"), "shingle-sets")
 
-    by_shingle = to_partitions(rows.select("text").mapInArrow(_by_shingle(count), BLOCK), count)
-    by_set = to_partitions(by_shingle.mapInArrow(_by_set(count), BLOCK), count)
-    linkable = keep(by_set.mapInArrow(_linkable, "set_id long, n long, first int, shingles array<long>"), "linkable-sets")
+    by_shingle = to_partitions(rows.select("text").mapInArrow(_by_shingle(count), ROW), count)
+    used = by_shingle.mapInArrow(_count_uses, ROW).groupBy("chunk")
+    linkable = keep(used.applyInArrow(_linkable, "set_id long, n long, first int, shingles array<long>"), "linkable-sets")
 
     firsts = linkable.select("set_id", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("shingle"))
     least = firsts.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
@@ -226,6 +214,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     dealt = (
         linkable.select("set_id", "n", "shingles")
         .join(clusters.join(sizes, "component").select(F.col("node").alias("set_id"), "component", blocks.alias("blocks")), "set_id")
+        .dropDuplicates(["set_id"])
         .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         # Each block meets every other one; a cluster of one block meets itself.
