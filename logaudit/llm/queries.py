@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logaudit.llm import chat, decontaminate, exact_dedup, language, mixing, passages, similar, toxicity, warc
+from logaudit.llm import attention, chat, decontaminate, exact_dedup, language, mixing, passages, similar, toxicity, warc
 from logaudit.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that each document loses to passages found elsewhere, and a digest of the rest."""
     return passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("text")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model trained on the others."""
+    return attention.text_scores(read_table(spark, tables_dir, "documents"))
