@@ -11,5 +11,7 @@ _MICROS_PER_DAY = 86_400_000_000
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    days = F.floor(F.unix_micros(col) / F.lit(_MICROS_PER_DAY)).cast("int")
+    micros = F.unix_micros(col)
+    # Whole days divide exactly, which the last microseconds of a far day would not.
+    days = ((micros - F.pmod(micros, F.lit(_MICROS_PER_DAY))) / F.lit(_MICROS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)

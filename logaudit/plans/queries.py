@@ -143,16 +143,18 @@ def pseudonymized_request_export(spark: SparkSession, tables_dir: str, out: str
     """Write the minimised request log by event day; returns the written table."""
     out = out or os.path.join(new_workspace(spark, "request-export"), "request_log")
     rows = with_event_date(J.minimize_requests(_requests(spark, tables_dir)), "timestamp")
-    write_by_day(rows.select(*REQUEST_EXPORT_COLUMNS), out)
-    return spark.read.parquet(out).select(*REQUEST_EXPORT_COLUMNS)
+    rows = rows.select(*REQUEST_EXPORT_COLUMNS)
+    write_by_day(rows, out)
+    return spark.read.schema(rows.schema).parquet(out).select(*REQUEST_EXPORT_COLUMNS)
 
 
 def pseudonymized_ecommerce_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the minimised e-commerce log by event day; returns the written table."""
     out = out or os.path.join(new_workspace(spark, "ecommerce-export"), "shop_access_log")
     rows = with_event_date(J.minimize_ecommerce(_shop(spark, tables_dir)), "accessed_date")
-    write_by_day(rows.select(*ECOMMERCE_EXPORT_COLUMNS), out)
-    return spark.read.parquet(out).select(*ECOMMERCE_EXPORT_COLUMNS)
+    rows = rows.select(*ECOMMERCE_EXPORT_COLUMNS)
+    write_by_day(rows, out)
+    return spark.read.schema(rows.schema).parquet(out).select(*ECOMMERCE_EXPORT_COLUMNS)
 
 
 # Audits ------------------------------------------------------------------
