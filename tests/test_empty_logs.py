@@ -26,3 +26,12 @@ def test_event_date_is_the_calendar_date_to_the_last_microsecond(spark):
     days = {"9999-12-31T23:59:59.999999Z": dt.date(9999, 12, 31), "1969-12-31T23:59:59.999999Z": dt.date(1969, 12, 31), "1970-01-01T00:00:00Z": dt.date(1970, 1, 1)}
     for text, day in days.items():
         assert spark.range(1).select(utc_date(F.lit(text).cast("timestamp"))).first()[0] == day
+
+
+@pytest.mark.parametrize("log, store, upsert", [("request_log", "uri_audit_store", q.upsert_uri), ("shop_access_log", "membership_audit_store", q.upsert_membership)])
+def test_upserts_of_empty_logs_leave_the_store_as_it_was(spark, scratch, log, store, upsert):
+    for name in (log, store):
+        table = spark.read.parquet(os.path.join(tables("sf0.001"), f"{name}.parquet"))
+        (table.limit(0) if name == log else table).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    stored = spark.read.parquet(os.path.join(scratch, f"{store}.parquet"))
+    assert sorted(map(str, upsert(spark, scratch).select(stored.columns).collect())) == sorted(map(str, stored.collect()))
