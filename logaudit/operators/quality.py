@@ -1,8 +1,8 @@
 """Checks on raw landing text: wrong headers and malformed lines.
 
 They work on landing lines, one row per line with its object and line
-number, and parse each line with ``from_csv`` under the declared schema and
-the same options as the log scan, so "malformed" means exactly what the
+number, and parse each line with ``from_csv`` under the options and the field
+conversion of the log scan, so "malformed" means exactly what the
 tolerant scan keeps with NULLs: a field count other than the schema's, or a
 non-empty field that does not parse as its type.  Everything is a narrow
 projection plus one aggregation by object, with partial aggregation before
@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
+from logaudit.functions.fields import has_wrong_field, text_schema
 from logaudit.schemas import ECOMMERCE_HEADER, ECOMMERCE_LOG_SCHEMA, REQUEST_HEADER, REQUEST_LOG_SCHEMA
 from logaudit.sources.csv_logs import CSV_READ_OPTIONS
 
@@ -35,15 +36,11 @@ def is_data_line(line_no: str = "line_no", line: str = "line") -> Column:
     return (F.col(line_no) > 1) & (line_text(line) != "")
 
 
-def _parsed(text: Column, schema: StructType) -> Column:
-    with_bad = StructType(schema.fields + [StructField(_BAD, StringType())])
-    opts = dict(CSV_READ_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=_BAD)
-    return F.from_csv(text, with_bad.simpleString(), opts)
-
-
-def parse_line(log_type: str, line: str | Column = "line") -> Column:
-    """The declared typed struct of one line of ``log_type``, bad fields NULL."""
-    return _parsed(line_text(line), SCHEMAS[log_type]).dropFields(_BAD)
+def _is_bad(text: Column, schema: StructType) -> Column:
+    """Whether the line has another number of fields than the schema, or one of a wrong type."""
+    with_bad = text_schema(schema).add(_BAD, StringType())
+    fields = F.from_csv(text, with_bad.simpleString(), dict(CSV_READ_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=_BAD))
+    return fields[_BAD].isNotNull() | has_wrong_field(fields, schema)
 
 
 def is_malformed(log_type: str | Column = "log_type", line: str = "line") -> Column:
@@ -54,11 +51,11 @@ def is_malformed(log_type: str | Column = "log_type", line: str = "line") -> Col
     """
     text = line_text(line)
     if isinstance(log_type, str) and log_type in SCHEMAS:
-        return _parsed(text, SCHEMAS[log_type])[_BAD].isNotNull()
+        return _is_bad(text, SCHEMAS[log_type])
     lt = F.col(log_type) if isinstance(log_type, str) else log_type
     expr = None
     for name, schema in SCHEMAS.items():
-        bad = _parsed(text, schema)[_BAD].isNotNull()
+        bad = _is_bad(text, schema)
         expr = F.when(lt == name, bad) if expr is None else expr.when(lt == name, bad)
     return F.coalesce(expr, F.lit(False))
 

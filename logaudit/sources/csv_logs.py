@@ -1,10 +1,9 @@
 """CSV log scans against the declared schemas.
 
-Only the schema and header are declared by the log producers; the remaining
-options pin the behaviour the jobs rely on: bad fields become NULL and the
-row is kept (PERMISSIVE), a doubled quote inside quotes is one quote, and a
-timestamp without an offset is UTC whatever the session zone.  Text is not
-trimmed.  Columns bind by position; the header line's names are ignored.
+Fields are read as text and converted by ``functions.fields``, so a field that
+is not of its declared form becomes NULL and its row is kept.  A doubled quote
+inside quotes is one quote, and a timestamp without an offset is UTC whatever
+the session zone.  Text is not trimmed.  Columns bind by position; the header line's names are ignored.
 """
 
 from __future__ import annotations
@@ -15,12 +14,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from logaudit.functions.fields import text_schema, typed_field
 from logaudit.functions.landing import RAW_PREFIX, escape_glob
 from logaudit.schemas import ECOMMERCE_LOG_SCHEMA, REQUEST_LOG_SCHEMA
 
 CSV_READ_OPTIONS = {
     "escape": '"',
-    "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -34,13 +33,14 @@ def landing_glob(root: str) -> str:
 def read_logs(spark: SparkSession, paths: str | Iterable[str], schema: StructType) -> DataFrame:
     """Read CSV objects with one header line into ``schema``, never inferred."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (
-        spark.read.schema(schema)
+    fields = (
+        spark.read.schema(text_schema(schema))
         .options(**CSV_READ_OPTIONS)
         .option("header", "true")
         .option("mode", "PERMISSIVE")
         .csv(paths)
     )
+    return fields.select([typed_field(fields[field.name], field.dataType).alias(field.name) for field in schema])
 
 
 def read_request_logs(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:

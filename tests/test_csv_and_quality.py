@@ -7,6 +7,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from logaudit.operators.quality import header_mismatches, malformed_counts, malformed_lines
 from logaudit.schemas import ECOMMERCE_HEADER, REQUEST_HEADER
@@ -75,3 +76,30 @@ def test_header_mismatch_hand_made(spark):
     df = spark.createDataFrame(rows, "source_file string, line_no int, log_type string, line string")
     got = {r.source_file for r in header_mismatches(df).collect()}
     assert got == {"s3a://b/raw/logs/b.csv", "s3a://b/raw/logs/d.csv"}
+
+
+LOOSE_TIMES = ["2024", "2024-01", "2024-1-5", "2024-01-01 10:00", "10:00:00", "2024-02-30", "2024-01-01 25:00:00", " 2024-01-01", "２０２４-01-01"]
+TIMES = ["2024-01-05", "2024-01-05 10:20:30", "2024-01-05T10:20:30.5", "2024-01-05 10:20:30.123456+02:00", "2024-01-05T10:20:30Z"]
+LOOSE_NUMBERS = ["12.5f", "12.5d", "NaN", "Inf", "Infinity", "0x1p3", " 3.5", "3.5 ", "1,5", "３４", "--", "+"]
+NUMBERS = ["12.5", "-3", "+.5", "4.", "1e3", "2.5E-2"]
+
+
+def test_only_declared_forms_are_read(spark, scratch):
+    """Made-up lines with fields that Spark's own conversion would take or that look almost right."""
+    shop = [f'{time},1,,,,,,,,,,"{number}",,,' for time, number in zip(TIMES + LOOSE_TIMES, (LOOSE_NUMBERS + NUMBERS)[: len(TIMES + LOOSE_TIMES)])]
+    shop += [f'2024-01-01,"{number}",,,,,,,,,,"{number}",,"{number}",' for number in LOOSE_NUMBERS + NUMBERS + ["2147483647", "2147483648", "007"]]
+    path = os.path.join(scratch, "a.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("\n".join([ECOMMERCE_HEADER, *shop]) + "\n")
+    parsed = [strict_csv.parse(line, "shop") for line in shop]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            got = read_ecommerce_logs(spark, path).withColumn("accessed_date", F.unix_micros("accessed_date")).collect()
+            micros = lambda t: t and (t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+            assert collections.Counter(map(tuple, got)) == collections.Counter((micros(row[0]), *row[1:]) for row, _ in parsed)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    lines = spark.createDataFrame([("a", n, "shop", line) for n, line in enumerate([ECOMMERCE_HEADER, *shop], 1)], "source_file string, line_no int, log_type string, line string")
+    assert {row.line_no for row in malformed_lines(lines).collect()} == {n for n, (_, bad) in enumerate(parsed, 2) if bad}
