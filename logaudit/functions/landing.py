@@ -44,11 +44,6 @@ def archived_path(path: str | Column) -> Column:
     return F.regexp_replace(p, r"\A(.*?)/raw/logs/", "$1/archive/logs/")
 
 
-def archived_path_str(path: str) -> str:
-    """Driver-side twin of :func:`archived_path` for one path string."""
-    return path.replace(RAW_PREFIX, ARCHIVE_PREFIX, 1)
-
-
 _GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
 
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logaudit.functions.landing import RAW_PREFIX, archived_path, is_landing_object
+from logaudit.functions.landing import RAW_PREFIX, is_landing_object
 from logaudit.operators.keyed import fits_broadcast
 
 # Default bucket of each log type.
@@ -46,6 +46,11 @@ def pending_objects(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return listing.join(ledger.select(*_VERSION), _VERSION, "left_anti")
 
 
+def same_versions(objects: DataFrame, listing: DataFrame) -> DataFrame:
+    """Objects that ``listing`` still has with equal path, size and time."""
+    return objects.join(listing.select(*_VERSION), _VERSION, "left_semi")
+
+
 def redelivered_objects(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """Listed objects whose path was processed, but never in this version.
 
@@ -81,8 +86,3 @@ def rows_of_objects(logs: DataFrame, objects: DataFrame, source_column: str = "s
     if fits_broadcast(keys, source_column, BROADCAST_MAX_BYTES):
         keys = F.broadcast(keys)
     return logs.join(keys, source_column, "left_semi")
-
-
-def with_archived_path(objects: DataFrame) -> DataFrame:
-    """Add where an object lives once archived."""
-    return objects.withColumn("archived_path", archived_path("path"))

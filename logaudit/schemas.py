@@ -98,13 +98,3 @@ LEDGER_SCHEMA = StructType(
         StructField("committed_at", TimestampType()),
     ]
 )
-
-# Raw landing text, one row per line of an object.
-LINES_SCHEMA = StructType(
-    [
-        StructField("source_file", StringType()),
-        StructField("line_no", IntegerType()),
-        StructField("log_type", StringType()),
-        StructField("line", StringType()),
-    ]
-)
