@@ -30,7 +30,10 @@ _powers: dict[int, np.ndarray] = {}
 
 @dataclass
 class Words:
-    """Words of consecutive texts: text ``i`` has ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """Words of consecutive texts: text ``i`` has ``offsets[i]`` up to ``offsets[i + 1]``.
+
+    ``data`` holds the bytes of all texts, text ``i`` those from ``bounds[i]`` on.
+    """
 
     first_text: int
     hashes: np.ndarray
@@ -38,6 +41,7 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    bounds: np.ndarray
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -101,4 +105,4 @@ def _cut(first: int, data: np.ndarray, bounds: np.ndarray, between: np.ndarray)
     edges = bounds[1:][filled] - 1
     stops[edges] = inside[1:-1][edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(first, range_hashes(_BYTE_CODES[data], starts, ends), np.searchsorted(starts, bounds), starts, ends, data)
+    return Words(first, range_hashes(_BYTE_CODES[data], starts, ends), np.searchsorted(starts, bounds), starts, ends, data, bounds)
