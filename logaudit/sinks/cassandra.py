@@ -21,9 +21,11 @@ def write_cassandra(df: DataFrame, keyspace: str, table: str, schema: StructType
     """Upsert the accepted rows into ``keyspace.table``; returns the rejected rows.
 
     NULL keys would make the database refuse the write part-way, so they are
-    split off first and returned for the caller to keep.
+    split off first and returned for the caller to keep.  ``df`` is computed
+    once, into the session's checkpoint folder, so that both parts carry the
+    same processing time.
     """
-    accepted, rejected = conform(df, schema, key)
+    accepted, rejected = conform(df.checkpoint(), schema, key)
     (
         accepted.write.format(CASSANDRA_FORMAT)
         .options(keyspace=keyspace, table=table, **options)
