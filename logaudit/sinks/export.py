@@ -15,8 +15,7 @@ def with_event_date(df: DataFrame, ts: str) -> DataFrame:
 def write_by_day(df: DataFrame, path: str) -> None:
     """Write rows as Parquet partitioned by ``event_date`` to a new path.
 
-    No shuffle: each task writes the days it holds.  Landing objects are
-    hourly, so a task holds few days and opens few files; a hot day is
-    spread over all the tasks that hold it instead of landing in one.
+    Rows are dealt out by day, so a small day becomes one file; adaptive
+    execution spreads a large one over several tasks.
     """
-    df.write.partitionBy("event_date").parquet(path)
+    df.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)

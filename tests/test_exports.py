@@ -22,7 +22,9 @@ def test_export_is_partitioned_and_minimised(spark, scratch, query, dropped):
     df = query(spark, tables("sf0.01"), out)
     days = [d for d in os.listdir(out) if d.startswith("event_date=")]
     assert days and df.select("event_date").distinct().count() == len(days)
-    for f in glob.glob(os.path.join(out, "event_date=*", "*.parquet")):
+    files = glob.glob(os.path.join(out, "event_date=*", "*.parquet"))
+    assert len(files) == len(days)
+    for f in files:
         names = set(pq.read_schema(f).names)
         assert not names & dropped and "event_date" not in names
     with pytest.raises(Exception):
