@@ -31,19 +31,20 @@ def unique_visitors(address_hash: str = "client_ip_hash") -> Column:
     return F.count_distinct(F.unhex(F.col(address_hash))).alias("unique_visitors")
 
 
-def approx_unique_visitors(address_hash: str = "client_ip_hash", lg_k: int = 12, name: str = "unique_visitors") -> Column:
-    """Distinct non-NULL pseudonyms, estimated with a DataSketches HLL sketch.
+def approx_unique_visitors(address: str = "client_ip", lg_k: int = 12, name: str = "unique_visitors") -> Column:
+    """Distinct non-NULL addresses, estimated with a DataSketches HLL sketch.
 
     With ``lg_k`` 12 the sketch has 4,096 buckets (relative standard error
     about 1.6 %).  Below a few hundred distinct values it keeps the hashes
     themselves, so small counts are practically exact and small groups carry
-    small buffers through the shuffle.  The sketch is fed the 32-byte digest
-    rather than its hex text.  The estimate is capped by the exact count of
-    non-NULL pseudonyms, and an all-NULL group stays 0.
+    small buffers through the shuffle.  The sketch is fed a 64-bit hash, as
+    nothing of it is stored and a pseudonym would cost more than the sketch.
+    The estimate is capped by the exact count of non-NULL addresses, and an
+    all-NULL group stays 0.
     """
-    h = F.col(address_hash)
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.unhex(h), lg_k))
-    return F.least(F.coalesce(estimate, F.lit(0)), F.count(h)).alias(name)
+    ip = F.col(address)
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(ip.isNotNull(), F.xxhash64(ip)), lg_k))
+    return F.least(F.coalesce(estimate, F.lit(0)), F.count(ip)).alias(name)
 
 
 def avg_response_size(size: str = "response_size_bytes") -> Column:
@@ -87,7 +88,7 @@ def uri_metrics(df: DataFrame, key: str = "uri", address_hash: str = "client_ip_
     )
 
 
-def approx_uri_metrics(df: DataFrame, key: str = "uri", address_hash: str = "client_ip_hash", lg_k: int = 12) -> DataFrame:
+def approx_uri_metrics(df: DataFrame, key: str = "uri", address: str = "client_ip", lg_k: int = 12) -> DataFrame:
     """As :func:`uri_metrics`, with distinct visitors estimated.
 
     Without an exact distinct count the aggregate needs one shuffle by
@@ -96,7 +97,7 @@ def approx_uri_metrics(df: DataFrame, key: str = "uri", address_hash: str = "cli
     """
     return df.groupBy(key).agg(
         total_accesses(),
-        approx_unique_visitors(address_hash, lg_k),
+        approx_unique_visitors(address, lg_k),
         avg_response_size(),
         success_count(),
         error_count(),

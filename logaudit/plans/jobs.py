@@ -57,7 +57,7 @@ def request_audit(logs: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
 
 def approx_request_audit(logs: DataFrame, at: _dt.datetime | None = None, lg_k: int = 12) -> DataFrame:
     """The request audit with distinct visitors estimated by an HLL sketch."""
-    return stamp(approx_uri_metrics(minimize_requests(logs), lg_k=lg_k), at)
+    return stamp(approx_uri_metrics(logs, lg_k=lg_k), at)
 
 
 def ecommerce_audit(logs: DataFrame, at: _dt.datetime | None = None) -> DataFrame:

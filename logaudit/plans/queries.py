@@ -74,8 +74,7 @@ def unique_visitors_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_unique_visitors_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct visitors per URI estimated by a sketch, for volumes where exact counting costs too much."""
-    logs = J.minimize_requests(_requests(spark, tables_dir))
-    return logs.groupBy("uri").agg(M.approx_unique_visitors(name="approx_unique_visitors"))
+    return _requests(spark, tables_dir).groupBy("uri").agg(M.approx_unique_visitors(name="approx_unique_visitors"))
 
 
 def avg_response_size_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,7 +319,7 @@ def _upsert(spark: SparkSession, tables_dir: str, log_type: str, at: _dt.datetim
     ws.store.write_run(1, attempt, ws.job.audit(logs, at))
     # The run reads no landing object; its empty ledger entry is its commit.
     ws.ledger.write_manifest(1, attempt, spark.createDataFrame([], LISTING_SCHEMA))
-    ws.ledger.commit(1, attempt, attempt, at or RUN_STAMP)
+    ws.ledger.commit(1, attempt, at or RUN_STAMP)
     return ws.stored()
 
 
