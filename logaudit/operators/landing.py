@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logaudit.functions.landing import RAW_PREFIX, is_landing_object
-from logaudit.operators.keyed import fits_broadcast
 
 # Default bucket of each log type.
 LANDING_ROOTS = {
@@ -70,19 +69,12 @@ def redelivered_objects(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     return listing.join(seen, "path").select("path", "log_type", "size_bytes", "modified_at", "last_run_id")
 
 
-# Largest object list sent to every task, in bytes of path text.  Longer
-# lists are joined by shuffling both sides, where adaptive execution splits
-# the partition of an object holding a large share of the rows.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-
 def rows_of_objects(logs: DataFrame, objects: DataFrame, source_column: str = "source_file") -> DataFrame:
     """Log rows whose source object is among ``objects``, repeated rows kept.
 
-    The object list is measured first (it is one row per object, far smaller
-    than the logs) and broadcast only under ``BROADCAST_MAX_BYTES``.
+    Spark broadcasts the object list if it is below its size limit. Longer
+    lists are joined by shuffling both sides, where adaptive execution splits
+    the partition of an object holding a large share of the rows.
     """
     keys = objects.select(F.col("path").alias(source_column))
-    if fits_broadcast(keys, source_column, BROADCAST_MAX_BYTES):
-        keys = F.broadcast(keys)
     return logs.join(keys, source_column, "left_semi")
