@@ -7,9 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-CODE_BYTES = 6
-"""Bytes sent of each 64-bit code; codes of one block also agree in their partition."""
-
 
 def partitions(spark: SparkSession) -> int:
     """Partitions to deal blocks to: the session's shuffle partitions."""
@@ -17,13 +14,12 @@ def partitions(spark: SparkSession) -> int:
 
 
 def pack_codes(codes: np.ndarray) -> bytes:
-    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()
+    """All 64 bits of each code: equal codes count as equal words, with no further check."""
+    return codes.astype("<u8").tobytes()
 
 
 def unpack_codes(data: bytes) -> np.ndarray:
-    codes = np.zeros((len(data) // CODE_BYTES, 8), dtype=np.uint8)
-    codes[:, :CODE_BYTES] = np.frombuffer(data, dtype=np.uint8).reshape(-1, CODE_BYTES)
-    return codes.view("<u8").ravel()
+    return np.frombuffer(data, dtype="<u8")
 
 
 def pack_rising(values: np.ndarray) -> bytes:

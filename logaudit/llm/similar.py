@@ -122,12 +122,10 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     bounds = np.cumsum([len(part) for part in codes])[:-1]
     uses = np.split(repeated(np.concatenate(codes))[0], bounds)
-    # Each partition has shingles of its own, so its number completes their codes.
-    partition = np.uint64(TaskContext.get().partitionId() << 48)
     for chunk, owner, own, times in zip(chunks, owners, codes, uses):
         shared = times > 1
         if shared.any():
-            yield _row(0, chunk, owners=pack_rising(owner[shared]), codes=(own[shared] | partition).tobytes(), uses=np.minimum(times[shared], MOST).astype(np.uint16).tobytes())
+            yield _row(0, chunk, owners=pack_rising(owner[shared]), codes=pack_codes(own[shared]), uses=np.minimum(times[shared], MOST).astype(np.uint16).tobytes())
 
 
 def _linkable(table: pa.Table) -> pa.Table:
@@ -191,8 +189,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     overlap by 75 % or more. ``component_id`` is the smallest ``doc_id`` that links
     reach. Null texts and texts without words have no shingles and no links.
     Repeated rows are linked as copies; a row without ``doc_id`` takes part, but
-    lends no id to its component. Shingles and sets are compared by hashes of 54
-    and more bits.
+    lends no id to its component. Shingles and sets are compared by 64-bit hashes.
     """
     count = partitions(docs.sparkSession)
     rows = docs.select("doc_id", "text")
