@@ -1,9 +1,9 @@
 """Benchmark passages inside training documents, found by spaced-seed hashing.
 
 A seed hashes only some words of a short span, so a passage with a changed word
-still shares the seeds that skip it. Every benchmark position is hashed, and
-every second position of the documents: any copied run of ``MIN_WORDS`` words
-holds a hashed span. Hits name an alignment of item and document, on which all
+still shares the seeds that skip it. Every position of items and documents is
+hashed: with several changed words, a single span may be all that still agrees.
+Hits name an alignment of item and document, on which all
 words are then compared.
 """
 
@@ -17,8 +17,7 @@ from logaudit.llm.kept import keep
 MASKS = ("11101011", "11010111", "10111101")
 """Words of a span that count (1) or are ignored (0)."""
 SPAN = 8
-STRIDE = 2
-MIN_WORDS = SPAN + STRIDE - 1
+MIN_WORDS = SPAN
 """Shorter items are too common as phrases to count as leaked."""
 MIN_SHARE = 50
 """Per cent of an item's words that must stand in the document at one alignment."""
@@ -31,7 +30,7 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _seeds(frame: DataFrame, key: str, place: str, stride: int) -> DataFrame:
+def _seeds(frame: DataFrame, key: str, place: str) -> DataFrame:
     """``key``, the span's first word number as ``place``, and ``seed``, for each mask."""
     hashed = frame.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("codes")).filter(F.size("codes") >= SPAN)
 
@@ -44,7 +43,7 @@ def _seeds(frame: DataFrame, key: str, place: str, stride: int) -> DataFrame:
             )
         )
 
-    starts = F.sequence(F.lit(0), F.size("codes") - SPAN, F.lit(stride))
+    starts = F.sequence(F.lit(0), F.size("codes") - SPAN)
     return hashed.select(key, F.inline(F.flatten(F.transform(starts, spans))))
 
 
@@ -60,10 +59,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.filter("item_id IS NOT NULL").select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS).distinct()
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    item_seeds = keep(_seeds(items, "item_id", "item_word", 1), "benchmark-seeds")
+    item_seeds = keep(_seeds(items, "item_id", "item_word"), "benchmark-seeds")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    found = _seeds(texts.select("doc_id", words(F.col("text")).alias("words")), "doc_id", "doc_word", STRIDE).join(item_seeds, "seed")
+    found = _seeds(texts.select("doc_id", words(F.col("text")).alias("words")), "doc_id", "doc_word").join(item_seeds, "seed")
     hits = keep(found.select("doc_id", "item_id", (F.col("doc_word") - F.col("item_word")).alias("start_word")).distinct(), "benchmark-hits")
 
     aligned = (
