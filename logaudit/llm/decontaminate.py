@@ -92,6 +92,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item, columns unchanged."""
-    leaked = benchmark_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.alias("docs").join(leaked.alias("leaked"), F.col("docs.doc_id") == F.col("leaked.doc_id"), "left_anti")
+    """``docs`` without those that hold a benchmark item, columns unchanged.
+
+    Rows are told apart by id and text, so those without an id are searched too.
+    """
+    key = F.xxhash64("doc_id", "text")
+    leaked = benchmark_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked_key")).distinct()
+    return docs.join(leaked, key == F.col("leaked_key"), "left_anti")
