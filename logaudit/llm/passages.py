@@ -1,10 +1,9 @@
-"""Remove passages that occur elsewhere, by parsing documents against an index of all phrases.
+"""Remove passages that occur elsewhere, by counting all phrases.
 
-The index holds every phrase of ``PHRASE_WORDS`` words of all documents, cut into
-reference blocks by hash. Every document is factored against all blocks: a factor
-starts at the first phrase that also starts somewhere else, and is extended word
-by word as long as the next phrase does too. Factors that touch or overlap at
-their ends become one duplicate span.
+Every phrase of ``PHRASE_WORDS`` words of all documents is hashed, and equal hashes
+are counted in blocks that hold one part of all hashes each. The words of phrases
+that start more than once are marked in their documents; marked words in a row
+become one duplicate span.
 """
 
 from __future__ import annotations
