@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logaudit.llm import attention, chat, decontaminate, exact_dedup, language, mixing, passages, similar, toxicity, warc
+from logaudit.llm import attention, chat, decontaminate, exact_dedup, filter_audit, language, mixing, passages, similar, subwords, toxicity, warc
 from logaudit.sources.tables import read_table
 
 
@@ -56,3 +57,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a model trained on the others."""
     return attention.text_scores(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove at each step of every order, for each source."""
+    return filter_audit.filter_interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of the text decoded from them."""
+    encoded = subwords.encode_documents(read_table(spark, tables_dir, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
