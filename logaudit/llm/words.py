@@ -18,7 +18,7 @@ SLICE_BYTES = 1 << 20
 """Text hashed at once; a single longer text is still taken whole."""
 
 _BASE = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_FIRST_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], dtype=np.uint64)
 SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 """Bytes between words."""
 PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
@@ -64,6 +64,19 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes in each range, which may not be empty: eight at a time are mixed into what came before."""
+    eight = np.ndarray(len(data), dtype="<u8", buffer=np.append(data, np.zeros(8, dtype=np.uint8)), strides=(1,))
+    left = ends - starts
+    hashes = mix(left.astype(np.uint64) + np.uint64(_BASE))
+    at, on = starts, slice(None)
+    while len(at):
+        hashes[on] = mix(hashes[on] ^ (eight[at] & _FIRST_BYTES[np.minimum(left, 8)]))
+        more = np.flatnonzero(left > 8)
+        at, left, on = at[more] + 8, left[more] - 8, more if isinstance(on, slice) else on[more]
+    return hashes
+
+
 def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of the code sequence in each range, equal for equal sequences."""
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
@@ -105,4 +118,4 @@ def _cut(first: int, data: np.ndarray, bounds: np.ndarray, between: np.ndarray)
     edges = bounds[1:][filled] - 1
     stops[edges] = inside[1:-1][edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(first, range_hashes(_BYTE_CODES[data], starts, ends), np.searchsorted(starts, bounds), starts, ends, data, bounds)
+    return Words(first, word_hashes(data, starts, ends), np.searchsorted(starts, bounds), starts, ends, data, bounds)
