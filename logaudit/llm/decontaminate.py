@@ -3,12 +3,17 @@
 A seed hashes only some words of a short span, so a passage with a changed word
 still shares the seeds that skip it. Every position of items and documents is
 hashed: with several changed words, a single span may be all that still agrees.
-Hits name an alignment of item and document, on which all
-words are then compared.
+A hit names an alignment of item and document, on which all words are compared
+at once, so that a common phrase alone leaves no trace.
+
+Of items of 12 words or more in which up to a fifth of the words were changed, at
+least nine in ten are found; unchanged items always are.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +27,36 @@ MIN_WORDS = SPAN
 MIN_SHARE = 50
 """Per cent of an item's words that must stand in the document at one alignment."""
 BROADCAST_SEEDS = 5_000_000
-"""Up to so many benchmark seeds (about 120 MB) are sent to all executors; more are joined by a shuffle."""
-
+"""Up to so many benchmark seeds (about 120 MB) are searched at once; more take several passes over the documents."""
 
-def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
+def word_codes(text: Column) -> Column:
+    """A 64-bit hash of each lower-case run of letters and digits."""
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    return F.transform(words, lambda word: F.xxhash64(word))
 
-def _seeds(frame: DataFrame, key: str, place: str) -> DataFrame:
-    """``key``, the span's first word number as ``place``, and ``seed``, for each mask."""
-    hashed = frame.select(key, F.transform("words", lambda word: F.xxhash64(word)).alias("codes")).filter(F.size("codes") >= SPAN)
 
-    def spans(start: Column) -> Column:
-        codes = [F.get("codes", start + i) for i in range(SPAN)]
-        return F.array(
-            *(
-                F.struct(start.alias(place), F.xxhash64(F.lit(number), *(code for code, used in zip(codes, mask) if used == "1")).alias("seed"))
-                for number, mask in enumerate(MASKS)
-            )
-        )
+def _seeds(frame: DataFrame, place: str) -> DataFrame:
+    """``frame``, with ``codes``, for each position in them as ``place`` and each mask, as ``seed``.
 
-    starts = F.sequence(F.lit(0), F.size("codes") - SPAN)
-    return hashed.select(key, F.inline(F.flatten(F.transform(starts, spans))))
+    Positions become rows before they are hashed, so the hashes are compiled.
+    """
+    # The outer form keeps Spark from cutting every text twice, once to see whether it has words.
+    at = frame.select("*", F.posexplode_outer("codes").alias(place, "_code")).drop("_code").filter(F.col(place) <= F.size("codes") - SPAN)
+    codes = [F.get("codes", F.col(place) + i) for i in range(SPAN)]
+    hashes = [F.xxhash64(F.lit(number), *(code for code, used in zip(codes, mask) if used == "1")) for number, mask in enumerate(MASKS)]
+    return at.select("*", F.explode(F.array(*hashes)).alias("seed"))
+
+
+def _search(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Alignments on which enough words of an item agree with a document."""
+    start = F.col("doc_word") - F.col("item_word")
+    hits = _seeds(texts, "doc_word").join(F.broadcast(seeds), "seed").select("doc_id", "item_id", start.alias("start_word"), "codes")
+    same = F.filter("item_codes", lambda code, i: F.get("codes", F.col("start_word") + i) == code)
+    compared = hits.join(F.broadcast(items.withColumnRenamed("codes", "item_codes")), "item_id").select(
+        "doc_id", "item_id", "start_word", F.size(same).alias("matched_words"), F.size("item_codes").alias("item_words")
+    )
+    return compared.filter(F.col("matched_words") * 100 >= F.col("item_words") * MIN_SHARE)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -57,32 +69,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words, null texts and rows without an id match nothing. Rows that repeat an id
     are searched one by one and reported together.
     """
-    items = benchmark.filter("item_id IS NOT NULL").select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") >= MIN_WORDS).distinct()
-    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", "text")
-    item_seeds = keep(_seeds(items, "item_id", "item_word"), "benchmark-seeds")
-    if item_seeds.count() <= BROADCAST_SEEDS:
-        item_seeds = F.broadcast(item_seeds)
-    found = _seeds(texts.select("doc_id", words(F.col("text")).alias("words")), "doc_id", "doc_word").join(item_seeds, "seed")
-    hits = keep(found.select("doc_id", "item_id", (F.col("doc_word") - F.col("item_word")).alias("start_word")).distinct(), "benchmark-hits")
-
-    aligned = (
-        texts.join(hits, "doc_id")
-        .select("doc_id", "item_id", "start_word", words(F.col("text")).alias("doc_words"))
-        .join(items, "item_id")
-        .select(
-            "doc_id",
-            "item_id",
-            "start_word",
-            F.size("words").alias("item_words"),
-            F.size(
-                F.filter(
-                    F.transform("words", lambda word, i: (i + F.col("start_word") >= 0) & (F.get("doc_words", i + F.col("start_word")) == word)),
-                    lambda same: same,
-                )
-            ).alias("matched_words"),
-        )
-        .filter(F.col("matched_words") * 100 >= F.col("item_words") * MIN_SHARE)
-    )
+    codes = word_codes(F.col("text")).alias("codes")
+    items = keep(benchmark.filter("item_id IS NOT NULL").select("item_id", codes).filter(F.size("codes") >= MIN_WORDS).distinct(), "benchmark-items")
+    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", codes)
+    seeds = keep(_seeds(items, "item_word").select("item_id", "item_word", "seed"), "benchmark-seeds")
+    passes = max(1, -(-seeds.count() // BROADCAST_SEEDS))
+    part = lambda frame, number: frame.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
+    aligned = reduce(DataFrame.union, (_search(texts, part(items, number), part(seeds, number)) for number in range(passes)))
     best = F.max(F.struct("matched_words", (-F.col("start_word")).alias("back"), "item_words"))
     return (
         aligned.groupBy("doc_id", "item_id")
