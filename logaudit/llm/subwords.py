@@ -11,9 +11,11 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,9 +24,22 @@ from tokenizers import Tokenizer
 
 SLICE_BYTES = 1 << 20
 """Text encoded at once; a single longer text is still taken whole."""
-REMEMBERED = 1 << 19
-"""Words whose tokens a task keeps at most; it then starts afresh."""
+REMEMBERED = 400_000
+"""Words whose tokens a task keeps before it drops those unused for as many."""
 NEVER = np.iinfo(np.int64).max
+END = "\0"
+"""Stands behind every piece; pieces themselves hold no control characters."""
+NO_END = -1
+"""In place of a last token, where the longest one is none that ends a piece."""
+
+
+def in_order(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and their owners, put together by owner."""
+    if not parts:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    ids, owner = map(np.concatenate, zip(*parts))
+    order = np.argsort(owner, kind="stable")
+    return ids[order], owner[order]
 
 
 class SubwordCodec:
@@ -43,7 +58,11 @@ class SubwordCodec:
         model = declared["model"]
         self.vocabulary: dict[str, int] = model["vocab"]
         self.word_end: str = model["end_of_word_suffix"] or ""
-        self.longest = max(map(len, self.vocabulary))
+        self.matcher = ahocorasick.Automaton()
+        for token, number in self.vocabulary.items():
+            self.matcher.add_word(token.removesuffix(self.word_end) + END if self.word_end and token.endswith(self.word_end) else token, number)
+        self.matcher.add_word(END, NO_END)
+        self.matcher.make_automaton()
         self.special = {token["content"]: token["id"] for token in declared["added_tokens"]}
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         size = 1 + max(*self.vocabulary.values(), *self.special.values())
@@ -59,21 +78,14 @@ class SubwordCodec:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = np.append(keys[order], NEVER), np.append(order, NEVER)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def propose(self, piece: str) -> list[int]:
-        """The longest token at each place; characters in no token are left out."""
-        vocabulary, found, start, size = self.vocabulary, [], 0, len(piece)
-        while start < size:
-            if size - start <= self.longest and (whole := vocabulary.get(piece[start:] + self.word_end)) is not None:
-                found.append(whole)
-                break
-            for stop in range(min(size - 1, start + self.longest), start, -1):
-                if (token := vocabulary.get(piece[start:stop])) is not None:
-                    found.append(token)
-                    start = stop - 1
-                    break
-            start += 1
-        return found
+    def propose(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at each place of all pieces, and the piece that each belongs to."""
+        text = END.join([*pieces, ""])
+        stops, ids = np.array(list(self.matcher.iter_long(text)), dtype=np.int64).reshape(-1, 2).T
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1)
+        return ids, np.searchsorted(ends, stops, side="right")
 
     def compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether two neighbouring tokens stay apart when their text is merged from single characters.
@@ -104,79 +116,80 @@ class SubwordCodec:
         found = np.searchsorted(self.pair_keys, keys)
         return np.where(self.pair_keys[found] == keys, self.pair_ranks[found], NEVER)
 
-    def merge(self, pieces: list[str]) -> list[np.ndarray]:
-        """Merge each piece's neighbours of lowest rank, wherever they stand, until none can be merged."""
+    def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`propose`, but merging neighbours of lowest rank, wherever they stand, until none can be merged."""
         symbols = [[self.vocabulary.get(symbol, -1) for symbol in [*piece[:-1], piece[-1] + self.word_end]] for piece in pieces]
         owner = np.repeat(np.arange(len(pieces)), list(map(len, symbols)))
-        ids = np.concatenate([np.array(some, dtype=np.int64) for some in symbols])
+        ids = np.fromiter(chain.from_iterable(symbols), np.int64, len(owner))
         owner, ids = owner[ids >= 0], ids[ids >= 0]
-        done = [ids[:0]] * len(pieces)
+        done = []
         while len(ids):
             rank = np.full(len(ids), NEVER)
             rank[:-1] = np.where(owner[:-1] == owner[1:], self.pair_rank(ids[:-1], ids[1:]), NEVER)
             starts = np.flatnonzero(np.diff(owner, prepend=-1))
-            sizes = np.diff(starts, append=len(ids))
-            best = np.minimum.reduceat(rank, starts)
-            for start, size in zip(starts[best == NEVER], sizes[best == NEVER]):
-                done[owner[start]] = ids[start : start + size]
-            here = (rank == np.repeat(best, sizes)) & (rank != NEVER)
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(ids)))
+            done.append((ids[best == NEVER], owner[best == NEVER]))
+            here = (rank == best) & (rank != NEVER)
             # In a run of one repeated token every other pair is merged, from the left.
             place = np.arange(len(ids))
             run = np.maximum.accumulate(np.where(here & ~np.append(False, here[:-1]), place, 0))
             here &= (place - run) % 2 == 0
             ids[here] = self.merged[rank[here]]
-            on = np.repeat(best != NEVER, sizes) & ~np.append(False, here[:-1])
+            on = (best != NEVER) & ~np.append(False, here[:-1])
             ids, owner = ids[on], owner[on]
-        return done
-
-    def encode_pieces(self, pieces: list[str]) -> list[Sequence[int]]:
-        """Tokens of each piece: guessed, checked pair by pair, and merged where the guess fails."""
-        guesses: list[Sequence[int]] = [self.propose(piece) for piece in pieces]
-        sizes = np.array([len(guess) for guess in guesses], dtype=np.int64)
-        ids = np.fromiter((token for guess in guesses for token in guess), np.int64, sizes.sum())
-        owner = np.repeat(np.arange(len(pieces)), sizes)
-        inner = np.flatnonzero(owner[1:] == owner[:-1])
-        wrong = np.unique(owner[inner[~self.compatible(ids[inner], ids[inner + 1])]])
-        if len(wrong):
-            for number, merged in zip(wrong, self.merge([pieces[number] for number in wrong])):
-                guesses[number] = merged
-        return guesses
+        return in_order(done)
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`propose`, checked pair by pair, and merged where a guess fails."""
+        ids, owner = self.propose(pieces)
+        wrong = np.zeros(len(pieces), dtype=bool)
+        wrong[owner[ids == NO_END]] = True
+        inner = np.flatnonzero((owner[1:] == owner[:-1]) & ~wrong[owner[1:]])
+        wrong[owner[inner[~self.compatible(ids[inner], ids[inner + 1])]]] = True
+        places = np.flatnonzero(wrong)
+        merged, of = self.merge([pieces[place] for place in places])
+        return in_order([(ids[~wrong[owner]], owner[~wrong[owner]]), (merged, places[of])])
 
     def _learn(self, words: list[str]) -> None:
         """Encode words not met before."""
-        plain = [word for word in words if word.split() == [word] and not self.specials.search(word)]
-        parts: list[tuple[str, str | int]] = list(self._cut(plain))
-        for word in set(words).difference(plain):
+        plain = [word for word in words if word.split() == [word]]
+        if self.specials.search(" ".join(plain)):
+            plain = [word for word in plain if not self.specials.search(word)]
+        parts, owner = self._cut(plain)
+        others = list(set(words).difference(plain))
+        for number, word in enumerate(others, len(plain)):
             start = 0
-            for special in self.specials.finditer(word):
-                parts += [(word, piece) for _, piece in self._cut([word[start : special.start()]])]
-                parts.append((word, self.special[special[0]]))
-                start = special.end()
-            parts += [(word, piece) for _, piece in self._cut([word[start:]])]
-        pieces = list({part for _, part in parts if isinstance(part, str)})
-        encoded = {piece: np.array(ids, "<i4").tobytes() for piece, ids in zip(pieces, self.encode_pieces(pieces))}
-        self.known.update(dict.fromkeys(words, b""))
-        for word, part in parts:
-            self.known[word] += encoded[part] if isinstance(part, str) else part.to_bytes(4, "little")
-
-    def _cut(self, words: list[str]) -> Iterator[tuple[str, str]]:
-        """Each word with its pieces; several words at once must hold no white space."""
+            for special in [*self.specials.finditer(word), None]:
+                pieces = self._cut([word[start : special and special.start()]])[0] + ([special] if special else [])
+                parts, owner = parts + pieces, np.append(owner, np.full(len(pieces), number))
+                start = special.end() if special else start
+        pieces = list({part for part in parts if isinstance(part, str)})
+        ids, of = self.encode_pieces(pieces)
+        bounds = np.searchsorted(of, np.arange(len(pieces) + 1)) * 4
+        data = ids.astype("<i4").tobytes()
+        encoded = {piece: data[start:stop] for piece, start, stop in zip(pieces, bounds[:-1].tolist(), bounds[1:].tolist())}
+        found = [encoded[part] if isinstance(part, str) else self.special[part[0]].to_bytes(4, "little") for part in parts]
+        bounds = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
+        for word, start, stop in zip(plain + others, bounds[:-1], bounds[1:]):
+            self.known[word] = found[start] if stop == start + 1 else b"".join(found[start:stop])
+
+    def _cut(self, words: list[str]) -> tuple[list[str | re.Match], np.ndarray]:
+        """Pieces of all words, and the word each belongs to; several words at once must hold no white space."""
         text = self.normalizer.normalize_str("\n".join(words))
-        starts = [at for at, letter in enumerate(text) if letter == " "] if len(words) > 1 else []
-        number = 0
-        for piece, (start, _) in self.pre_tokenizer.pre_tokenize_str(text):
-            while number < len(starts) and start > starts[number]:
-                number += 1
-            yield words[number], piece
+        cut = self.pre_tokenizer.pre_tokenize_str(text) if text else []
+        gaps = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), np.uint32) == 32) if len(words) > 1 else []
+        return [piece for piece, _ in cut], np.searchsorted(gaps, [start for _, (start, _) in cut])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text; null texts count as empty."""
         cut = [text.replace("\n", " ").split(" ") if text else [] for text in texts.to_pylist()]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := [word for word in set().union(*cut) if word not in self.known]:
-            self._learn(new)
+        if new := set().union(*cut).difference(self.known):
+            # Words of the last generation that are still in use move on to this one.
+            self.known.update((word, self.older[word]) for word in new.intersection(self.older))
+            self._learn(list(new.difference(self.older)))
         found = [b"".join(map(self.known.__getitem__, words)) for words in cut]
+        if len(self.known) > REMEMBERED:
+            self.known, self.older = {}, self.known
         offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), "<i4")))
 

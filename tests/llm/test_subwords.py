@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -39,9 +40,11 @@ def test_pairs_are_compatible_exactly_if_merging_keeps_them():
     codec = subwords.SubwordCodec(PATH)
     rng = random.Random(6)
     pieces = ["".join(rng.choice("thinaesr") for _ in range(9)) for _ in range(2000)]
-    guesses = [codec.propose(piece) for piece in pieces]
-    kept = [codec.compatible(*map(pa.array(guess).to_numpy().__getitem__, [slice(None, -1), slice(1, None)])).all() for guess in guesses]
-    assert kept == [guess == list(merged) for guess, merged in zip(guesses, codec.merge(pieces))]
+    of_all = lambda found: [found[0][found[1] == number].tolist() for number in range(len(pieces))]
+    guesses, merged = of_all(codec.propose(pieces)), of_all(codec.merge(pieces))
+    ended = [(guess, right) for guess, right in zip(guesses, merged) if subwords.NO_END not in guess]
+    kept = [codec.compatible(np.array(guess[:-1]), np.array(guess[1:])).all() for guess, _ in ended]
+    assert kept == [guess == right for guess, right in ended]
     assert 0 < sum(kept) < len(kept)
 
 
