@@ -77,7 +77,7 @@ def stamp(df: DataFrame, at: _dt.datetime | None = None, column: str = "processe
     return df.withColumn(column, value)
 
 
-def uri_metrics(df: DataFrame, key: str = "uri", address_hash: str = "client_ip_hash") -> DataFrame:
+def uri_metrics(df: DataFrame, key: str | list[str] = "uri", address_hash: str = "client_ip_hash") -> DataFrame:
     """Per-URI accesses, exact distinct visitors, mean size, successes and errors."""
     return df.groupBy(key).agg(
         total_accesses(),

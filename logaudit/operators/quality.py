@@ -39,8 +39,9 @@ def is_data_line(line_no: str = "line_no", line: str = "line") -> Column:
 def _is_bad(text: Column, schema: StructType) -> Column:
     """Whether the line has another number of fields than the schema, or one of a wrong type."""
     with_bad = text_schema(schema).add(_BAD, StringType())
-    fields = F.from_csv(text, with_bad.simpleString(), dict(CSV_READ_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=_BAD))
-    return fields[_BAD].isNotNull() | has_wrong_field(fields, schema)
+    parsed = F.from_csv(text, with_bad.simpleString(), dict(CSV_READ_OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=_BAD))
+    # As the only element of an array, the parsed line is named once and tested field by field without parsing it again.
+    return F.exists(F.array(parsed), lambda fields: fields[_BAD].isNotNull() | has_wrong_field(fields, schema))
 
 
 def is_malformed(log_type: str | Column = "log_type", line: str = "line") -> Column:

@@ -27,6 +27,11 @@ QUERY_SQL = {
     "pseudonymized_request_export": "request_export",
     "pseudonymized_ecommerce_export": "ecommerce_export",
     "request_audit": "uri_audit",
+    "request_audit_by_day": "uri_audit_by_day",
+    "visitor_activity_audit": "visitor_activity",
+    "visits_across_logs": "visits",
+    "uri_outages": "uri_outages",
+    "anonymous_audience_report": "audience_report",
     "ecommerce_audit": "membership_audit",
     "request_audit_all_time": "uri_audit_all_time",
     "ecommerce_audit_all_time": "membership_audit_all_time",

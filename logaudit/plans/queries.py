@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from logaudit.functions.landing import ARCHIVE_PREFIX, RAW_PREFIX, is_landing_object
 from logaudit.functions.status import is_error, is_success
 from logaudit.operators import metrics as M
+from logaudit.operators import visitors as V
 from logaudit.operators.keyed import conform
 from logaudit.operators.landing import (
     LANDING_ROOTS,
@@ -28,6 +29,7 @@ from logaudit.operators.landing import (
     rows_of_objects,
 )
 from logaudit.operators.quality import header_mismatches, malformed_counts, malformed_lines
+from logaudit.operators.scrub import scrub_lines
 from logaudit.plans import jobs as J
 from logaudit.plans.run import StepHook, open_store, run_audit, stored_table
 from logaudit.schemas import LISTING_SCHEMA, URI_METRICS_SCHEMA
@@ -35,6 +37,7 @@ from logaudit.session import new_workspace
 from logaudit.sinks.export import with_event_date, write_by_day
 from logaudit.sinks.fs import new_attempt_id
 from logaudit.sinks.ledger import Ledger
+from logaudit.sinks.summaries import VisitorSummaries
 from logaudit.sources.tables import read_table
 
 # The stamp of a run when none is given: one fixed instant, so reruns of a
@@ -174,6 +177,12 @@ def ecommerce_audit(spark: SparkSession, tables_dir: str, at: _dt.datetime | Non
     return J.ecommerce_audit(_shop(spark, tables_dir), at)
 
 
+def request_audit_by_day(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = RUN_STAMP) -> DataFrame:
+    """The per-URI request audit of each UTC event day, late rows in their own day."""
+    rows = with_event_date(J.minimize_requests(_requests(spark, tables_dir)), "timestamp")
+    return M.stamp(M.uri_metrics(rows, ["event_date", "uri"]), at)
+
+
 def _ever_read(logs: DataFrame, log_type: str) -> DataFrame:
     root = LANDING_ROOTS[log_type]
     src = F.col("source_file")
@@ -196,6 +205,36 @@ def conform_metrics(spark: SparkSession, tables_dir: str, at: _dt.datetime | Non
     return accepted
 
 
+# Visitors ----------------------------------------------------------------
+
+
+def visitor_activity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, errors, shop accesses and times of each visitor over both logs."""
+    return V.visitor_activity(_requests(spark, tables_dir), _shop(spark, tables_dir))
+
+
+def visits_across_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits rebuilt from both logs, with their errors and purchases."""
+    return V.visits(_requests(spark, tables_dir), _shop(spark, tables_dir))
+
+
+def uri_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When a URI answered everyone with errors, and how many visitors that hit."""
+    return V.outages(_requests(spark, tables_dir))
+
+
+def anonymous_audience_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shop accesses and visitors by audience, with small groups merged."""
+    return V.audience_report(_shop(spark, tables_dir))
+
+
+def rolling_visitors_by_uri(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated visitors of each URI in seven days and to date, from stored daily summaries."""
+    summaries = VisitorSummaries(spark, os.path.join(new_workspace(spark, "visitor-summaries"), "daily"))
+    summaries.add(_requests(spark, tables_dir))
+    return summaries.rolling()
+
+
 # Landing objects and the ledger -----------------------------------------
 
 
@@ -357,6 +396,11 @@ def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, out: str |
     return spark.read.parquet(out)
 
 
+def scrub_archived_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archived log lines without raw addresses, languages and payment methods, else unchanged."""
+    return scrub_lines(_lines(spark, tables_dir))
+
+
 def _run_rejects(spark: SparkSession, tables_dir: str, log_type: str, at: _dt.datetime | None) -> DataFrame:
     ws = RunWorkspace(spark, tables_dir, log_type).initialise()
     result = ws.run(at)

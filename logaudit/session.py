@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's tables, under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "logaudit", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to a fresh workspace and read back, so that later steps do not compute it again."""
+    path = new_workspace(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -49,3 +49,8 @@ def test_stored_table_after_one_run_does_not_shuffle_the_snapshot(spark):
     ws.run(RUN_STAMP)
     assert count_shuffles(ws.stored()) == 0
     assert "LeftAnti" in plan(ws.stored())
+
+
+def test_malformed_line_checks_parse_a_line_once_for_each_log_type(spark):
+    optimized = q.scan_malformed_rows(spark, tables("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert optimized.toString().count("from_csv") == 2
