@@ -104,6 +104,8 @@ def _tilts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         )
         if state.filter("NOT solved").isEmpty():
             break
+    else:
+        raise ArithmeticError(f"no rates found that meet the targets within {STEPS} steps")
     return state.select(*targets.columns, "scale", "tilt", "full")
 
 
@@ -121,7 +123,8 @@ def mix(docs: DataFrame, share: float = SHARE, weights: tuple[float, ...] = WEIG
     sized = keep(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-documents")
     tilts = _tilts(sized, source_targets(sized, share, weights))
     longest = sized.groupBy("source").agg(F.max(F.struct("size", (-F.col("doc_id")).alias("back"))).alias("longest"))
-    params = _join(tilts, longest).withColumn("cut_id", -F.col("longest.back")).withColumn("cut_size", F.col("longest.size")).drop("longest")
+    # Written, so that Spark knows how few sources there are and need not deal out documents by source.
+    params = keep(_join(tilts, longest).withColumn("cut_id", -F.col("longest.back")).withColumn("cut_size", F.col("longest.size")).drop("longest"), "mix-sources")
     whole = F.least(F.floor("rate"), F.lit(MAX_COPIES))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
     rated = keep(
@@ -134,7 +137,7 @@ def mix(docs: DataFrame, share: float = SHARE, weights: tuple[float, ...] = WEIG
         .select("doc_id", "source", "size", "source_size", "target", "cut", "cut_size", "copies", "bin"),
         "mix-rates",
     )
-    chosen = _join(rated, _limits(rated))
+    chosen = _join(rated, keep(_limits(rated), "mix-limits"))
     more = ((F.col("copies") < MAX_COPIES) & (F.col("bin") <= F.col("limit"))).cast("long")
     rest = F.least(F.greatest(F.round(F.col("target") - F.col("others")), F.lit(0)), F.col("size") * MAX_COPIES)
     taken = F.when(F.col("cut"), rest).otherwise((F.col("copies") + more) * F.col("size")).cast("long")
@@ -168,13 +171,15 @@ def _limits(rated: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, share: float = SHARE, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
     """The mix itself: a row of ``docs`` for every copy taken, numbered by ``copy``.
 
-    A copy that is cut keeps its first words, joined by one space.
+    A copy that is cut keeps its first words, joined by one space. A column ``copy``
+    that ``docs`` has already gives way; all others stay.
     """
     taken = mix(docs, share, weights).filter("taken > 0").select("doc_id", "size", "taken").distinct()
     copies = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    words = F.array_remove(F.split(F.translate("text", "\t\n\x0b\x0c\r", "     "), " "), "")
-    text = F.when(left >= F.col("size"), F.col("text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
-    joined = docs.alias("docs").join(taken.alias("taken"), F.col("docs.doc_id").eqNullSafe(F.col("taken.doc_id")))
-    copied = joined.select("docs.*", "taken.size", "taken.taken", F.explode(copies).alias("copy"))
-    return copied.select(*(text.alias(name) if name == "text" else name for name in docs.columns), "copy")
+    own = lambda name: F.col("doc").getField(name)
+    words = F.array_remove(F.split(F.translate(own("text"), "\t\n\x0b\x0c\r", "     "), " "), "")
+    text = F.when(left >= F.col("size"), own("text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
+    joined = docs.select(F.struct("*").alias("doc")).join(taken, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    copied = joined.select("doc", "size", "taken", F.explode(copies).alias("copy"))
+    return copied.select(*((text if name == "text" else own(name)).alias(name) for name in docs.columns if name != "copy"), "copy")
