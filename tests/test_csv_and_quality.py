@@ -16,6 +16,11 @@ from tests import strict_csv
 from tests.conftest import tables
 
 
+def write_object(path, text):
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write(text)
+
+
 def landing_lines(sf):
     t = pq.read_table(os.path.join(tables(sf), "landing_lines.parquet")).to_pylist()
     objects = collections.defaultdict(list)
@@ -103,3 +108,38 @@ def test_only_declared_forms_are_read(spark, scratch):
         spark.conf.set("spark.sql.session.timeZone", zone)
     lines = spark.createDataFrame([("a", n, "shop", line) for n, line in enumerate([ECOMMERCE_HEADER, *shop], 1)], "source_file string, line_no int, log_type string, line string")
     assert {row.line_no for row in malformed_lines(lines).collect()} == {n for n, (_, bad) in enumerate(parsed, 2) if bad}
+
+
+def test_only_line_one_is_skipped_and_only_line_feeds_end_lines(spark, scratch):
+    # Made-up objects: a blank first line, one of spaces, carriage returns inside fields, no last line feed, headers only, nothing.
+    row = "2026-03-01 00:00:00,10.0.0.{},GET,/{},200,5,agent"
+    texts = {
+        "blank.csv": "\n" + row.format(1, "a") + "\n\n" + row.format(2, "b") + "\r\n",
+        "return.csv": "\r\n" + row.format(3, "c\rd") + "\n\r\n" + row.format(4, "e"),
+        "spaces.csv": '   \n2026-03-01,10.0.0.5,GET,"/f\r,""g""",200,5,agent\n  \n',
+        "repeated.csv": REQUEST_HEADER + "\n" + REQUEST_HEADER + "\n" + row.format(6, "h") + "\n",
+        "header.csv": REQUEST_HEADER,
+        "none.csv": "",
+    }
+    for name, text in texts.items():
+        write_object(os.path.join(scratch, name), text)
+    logs = read_request_logs(spark, os.path.join(scratch, "*.csv"))
+    expected = {("10.0.0.1", "/a"), ("10.0.0.2", "/b"), ("10.0.0.3", "/c\rd"), ("10.0.0.4", "/e"), ("10.0.0.5", '/f\r,"g"'), ("10.0.0.6", "/h"), ("client_ip", "uri"), (None, None)}
+    assert collections.Counter(map(tuple, logs.select("client_ip", "uri").collect())) == collections.Counter(expected)
+    # A filter on a column does not run before the header is found.
+    assert logs.filter("uri = '/a'").count() == 1
+
+
+def test_objects_split_over_tasks_have_one_header(spark, scratch):
+    # Made-up lines; the first of each object stands for its header.
+    for name in "ab":
+        write_object(os.path.join(scratch, f"{name}.csv"), "".join(f"2026-03-01,{name}{i},GET,/,200,1,x\n" for i in range(3000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+        logs = read_request_logs(spark, os.path.join(scratch, "*.csv"))
+        assert logs.rdd.getNumPartitions() > 10
+        assert {row.client_ip for row in logs.collect()} == {f"{name}{i}" for name in "ab" for i in range(1, 3000)}
+        assert logs.count() == 2 * 2999
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
