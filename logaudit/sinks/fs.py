@@ -43,11 +43,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [] if found is None else sorted(str(s.getPath().toString()) for s in found)
 
 
-def finished_partitions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+def finished_partitions(spark: SparkSession, root: str, after: int = -1) -> list[tuple[int, str]]:
     """``(run_id, attempt)`` of every ``run_id=N/attempt=A`` folder under ``root``
-    whose write finished, found with one glob for their ``_SUCCESS`` markers."""
+    whose write finished, found with one glob for their ``_SUCCESS`` markers.
+
+    With ``after``, folders of runs up to that one are not opened."""
+    runs = "*"
+    if after >= 0:
+        names = (name.removeprefix("run_id=") for name in subfolders(spark, root, "run_id="))
+        later = [name for name in names if name.isdigit() and int(name) > after]
+        if not later:
+            return []
+        runs = "{" + ",".join(later) + "}"
     out = []
-    for marker in glob(spark, root.rstrip("/") + "/run_id=*/attempt=*/_SUCCESS"):
+    for marker in glob(spark, f"{root.rstrip('/')}/run_id={runs}/attempt=*/_SUCCESS"):
         parts = marker.rstrip("/").split("/")
         run, attempt = parts[-3], parts[-2]
         if run.startswith("run_id=") and attempt.startswith("attempt="):
