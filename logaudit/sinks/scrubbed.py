@@ -6,12 +6,13 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logaudit.functions.landing import ARCHIVE_PREFIX
 from logaudit.operators.scrub import scrub_text
+from logaudit.sinks.files import locate
 from logaudit.sinks.fs import glob
 
 RECORDS = "path string, digest string"
@@ -19,7 +20,7 @@ RECORDS = "path string, digest string"
 
 def replace_object(path: str, data: bytes) -> None:
     """Put ``data`` in place of an object; readers see all of the old or all of the new text."""
-    files, name = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    files, name = locate(path)
     if isinstance(files, LocalFileSystem):
         # A hidden name beside it, which no scan reads, then one atomic step.
         folder, _, own = name.rpartition("/")
