@@ -8,7 +8,9 @@ bounds keep the product small:
   with too many shingles that occur nowhere else has no link, and is left out.
 * With the rarest shingles first, two linked documents share one of the first
   few. Those few tie documents into clusters, and only documents of one cluster
-  are multiplied, in blocks of bounded size.
+  are multiplied, in blocks of bounded size. A large cluster is multiplied either
+  whole or shingle by shingle, whichever copies its documents less often, so
+  that a long chain of clusters costs no more than its links.
 
 Documents with equal sets are one row of the matrix throughout.
 """
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logaudit.llm.blocks import deal, pack_codes, pack_rising, partitions, repeated, to_partitions, unpack_codes, unpack_rising
@@ -31,7 +33,7 @@ from logaudit.llm.words import cut_words, mix, range_hashes, window_hashes
 SHINGLE_WORDS = 5
 CHUNK_SHINGLES = 2_000_000
 BLOCK_ROWS = 2048
-"""Documents of a large cluster that are multiplied with as many others at once."""
+"""Documents that are multiplied at once, at most about."""
 BLOCK_COLUMNS = 4096
 MOST = 65_535
 
@@ -181,6 +183,43 @@ def _multiply(table: pa.Table) -> pa.Table:
     return pa.table({"a": names[far], "b": reached[far]})
 
 
+def _blocks(sets: Column) -> Column:
+    """Parts of a group, any two of which fill one block; a group that fits is one part."""
+    return F.when(sets <= BLOCK_ROWS, 1).otherwise(F.ceil(2 * sets / BLOCK_ROWS)).cast("int")
+
+
+def _dealt(linkable: DataFrame, ties: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Sets with the blocks they are multiplied in: every two that could be linked meet in one.
+
+    ``ties`` has one row per set and leading shingle that others lead with too,
+    without shingles that tie the same sets as another. A cluster is one group, or
+    one for each of these shingles if that makes fewer copies of its sets.
+    """
+    whole = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_sets"))
+    large = whole.filter(F.col("cluster_sets") > BLOCK_ROWS)
+    in_large = ties.join(clusters.join(large, "component").withColumnRenamed("node", "set_id"), "set_id")
+    by_shingle = in_large.groupBy("component").agg(F.sum(_blocks(F.col("sets"))).alias("copies"))
+    split = by_shingle.join(large, "component").filter(F.col("copies") < F.col("cluster_sets") * _blocks(F.col("cluster_sets"))).select("component")
+    split = keep(split, "split-clusters")
+    columns = ["set_id", "component", "shingle", "sets"]
+    groups = (
+        clusters.join(whole, "component")
+        .join(split, "component", "left_anti")
+        .select(F.col("node").alias("set_id"), "component", F.lit(None).cast("long").alias("shingle"), F.col("cluster_sets").alias("sets"))
+        .union(in_large.join(split, "component", "left_semi").select(columns))
+    )
+    own, other, blocks = F.col("own"), F.col("other"), F.col("blocks")
+    return (
+        groups.withColumn("blocks", _blocks(F.col("sets")))
+        .withColumn("own", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        # Each part meets every other one; a group of one part meets itself.
+        .filter((own != other) | (blocks == 1))
+        .select("set_id", "shingle", "component", F.least(own, other).alias("x"), F.greatest(own, other).alias("y"))
+        .join(linkable.select("set_id", "n", "shingles").dropDuplicates(["set_id"]), "set_id")
+    )
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Component of every document: ``doc_id``, ``n_shingles``, ``component_id``.
 
@@ -200,25 +239,14 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     used = by_shingle.mapInArrow(_count_uses, ROW).groupBy("chunk")
     linkable = keep(used.applyInArrow(_linkable, "set_id long, n long, first int, shingles array<long>"), "linkable-sets")
 
-    firsts = linkable.select("set_id", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("shingle"))
-    least = firsts.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
-    clusters = components(firsts.join(least, "shingle").select("set_id", "least"))
+    firsts = linkable.select("set_id", F.explode(F.slice("shingles", F.lit(1), F.col("first"))).alias("shingle")).distinct()
+    groups = firsts.groupBy("shingle").agg(F.min("set_id").alias("least"), F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    # A shared passage gives many shingles with the same sets; one of them ties these sets as well as all.
+    groups = groups.filter("sets > 1").groupBy("least", "sets", "members").agg(F.min("shingle").alias("shingle")).drop("members")
+    ties = keep(firsts.join(groups, "shingle"), "ties")
+    clusters = components(ties.select("set_id", "least"))
     clusters = keep(clusters.union(clusters.select("component", "component").distinct()), "clusters")
-
-    blocks = F.ceil(F.col("sets") / BLOCK_ROWS).cast("int")
-    sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("sets"))
-    own, other = F.col("own"), F.col("other")
-    dealt = (
-        linkable.select("set_id", "n", "shingles")
-        .join(clusters.join(sizes, "component").select(F.col("node").alias("set_id"), "component", blocks.alias("blocks")), "set_id")
-        .dropDuplicates(["set_id"])
-        .withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        # Each block meets every other one; a cluster of one block meets itself.
-        .filter((own != other) | (F.col("blocks") == 1))
-        .select("component", F.least(own, other).alias("x"), F.greatest(own, other).alias("y"), "set_id", "n", "shingles")
-    )
-    linked = components(dealt.groupBy("component", "x", "y").applyInArrow(_multiply, "a long, b long"))
+    linked = components(_dealt(linkable, ties, clusters).groupBy("shingle", "component", "x", "y").applyInArrow(_multiply, "a long, b long"))
 
     named = described.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
     reached = named.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
