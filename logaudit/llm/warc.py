@@ -17,12 +17,13 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logaudit.llm.kept import keep
 from logaudit.session import new_workspace
+from logaudit.sinks.files import locate
+from logaudit.sinks.fs import qualified
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 32 << 20
@@ -33,12 +34,6 @@ BATCH_BYTES = 4 << 20
 CHUNKS = "page_id long, chunk int, data binary, bytes_so_far long, digest_so_far string, last boolean, record_type string, refers_to long, stated_bytes long, stated_digest string, url string"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    if "://" not in path and not path.startswith("file:"):
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", path))
-
-
 def _head(page_id: int | None, url: str | None, size: int, digest: str, refers_to: int | None, date: str) -> bytes:
     """All of a record that comes before its payload."""
     revisit = refers_to is not None
@@ -64,8 +59,10 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     ``MIN_REVISIT_BYTES``, the page with the smallest id is written in full and the
     others as revisits of it. Null ``html`` is an empty payload, a null ``url`` an
     empty one; pages without id are written in full. Only archives in the result
-    count: a task that was repeated may leave others behind.
+    count: a task that was repeated may leave others behind. Repeated rows become
+    records of their own; those of a page written in full are in full too.
     """
+    folder = qualified(pages.sparkSession, folder)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,8 +72,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for i, (page_id, url, digest, refers_to) in enumerate(zip(*(batch.column(k).to_pylist() for k in range(4)))):
                 if out is None:
                     path, records = posixpath.join(folder, f"pages-{uuid.uuid4().hex}.warc.gz"), 0
-                    system, place = _open(path)
-                    system.create_dir(posixpath.dirname(place), recursive=True)
+                    system, place = locate(path)
+                    if system.type_name != "s3":
+                        system.create_dir(posixpath.dirname(place), recursive=True)
                     out = system.open_output_stream(place, compression=None)
                 payload = memoryview(payloads[i].as_buffer())
                 packer = zlib.compressobj(wbits=31)
@@ -123,7 +121,7 @@ def _page(urn: str | None) -> int | None:
 
 def chunks_of(path: str) -> Iterator[dict]:
     """Rows of the chunk table for one archive, in order."""
-    system, place = _open(path)
+    system, place = locate(path)
     with system.open_input_stream(place, compression=None, buffer_size=CHUNK_BYTES) as raw, gzip.GzipFile(fileobj=raw) as archive:
         while archive.readline():
             record = _fields(archive)
