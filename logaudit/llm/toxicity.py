@@ -115,15 +115,20 @@ def compare_classes(grams: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray)
     return ToxicityModel(grams, logs[1] - logs[0], contexts, backoffs[1] - backoffs[0])
 
 
-def _fit_scale(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic score that is 0.5 at the cut with the best F1."""
+def _fit_scale(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a logistic score that is 0.5 at the cut with the best F1.
+
+    A row of a sampled class stands for ``weights`` rows.
+    """
     order = np.argsort(-values)
-    values, labels = values[order], labels[order]
-    f1 = 2 * np.cumsum(labels) / (np.arange(1, len(labels) + 1) + labels.sum())
+    values, weights = values[order], weights[order]
+    toxic = labels[order] * weights
+    f1 = 2 * np.cumsum(toxic) / (np.cumsum(weights) + toxic.sum())
     last = np.append(values[1:] < values[:-1], True)
     best = int(np.argmax(np.where(last, f1, -1.0)))
     cut = (values[best] + values[min(best + 1, len(values) - 1)]) / 2
-    slope = 2 / (float(values.std()) or 1.0)
+    spread = np.sqrt(np.average((values - np.average(values, weights=weights)) ** 2, weights=weights))
+    slope = 2 / (float(spread) or 1.0)
     return slope, -slope * float(cut)
 
 
@@ -158,10 +163,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     if not len(counts):
         return None
     model = compare_classes(*(counts[name].to_numpy().astype(kind) for name, kind in (("gram", np.uint64), ("ordinary", float), ("toxic", float))))
-    most = min(1.0, MAX_LABELLED / max(sizes.values()))
-    tried = _differences(sampled(known.filter(scale), most, most), model, "toxic").toArrow()
+    # Each class is sampled by itself, so that rare labels are not thinned out with the common ones.
+    shares = np.array([min(1.0, MAX_LABELLED / sizes[label]) for label in (0, 1)])
+    tried = _differences(sampled(known.filter(scale), float(shares[1]), float(shares[0])), model, "toxic").toArrow()
     if len(tried):
-        model.slope, model.intercept = _fit_scale(tried["difference"].to_numpy(), tried["toxic"].to_numpy())
+        labelled = tried["toxic"].to_numpy()
+        model.slope, model.intercept = _fit_scale(tried["difference"].to_numpy(), labelled, 1 / shares[labelled])
     return model
 
 
