@@ -26,8 +26,8 @@ MIN_WORDS = SPAN
 """Shorter items are too common as phrases to count as leaked."""
 MIN_SHARE = 50
 """Per cent of an item's words that must stand in the document at one alignment."""
-BROADCAST_SEEDS = 5_000_000
-"""Up to so many benchmark seeds (about 120 MB) are searched at once; more take several passes over the documents."""
+BROADCAST_SEEDS = 1_000_000
+"""Up to so many benchmark seeds are held by every executor at once; more take several passes over the documents."""
 
 
 def word_codes(text: Column) -> Column:
@@ -48,17 +48,23 @@ def _seeds(frame: DataFrame, place: str) -> DataFrame:
     return at.select("*", F.explode(F.array(*hashes)).alias("seed"))
 
 
-def _search(texts: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Alignments on which enough words of an item agree with a document."""
+def _search(texts: DataFrame, passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Alignments on which enough words of a passage agree with a document."""
     start = F.col("doc_word") - F.col("item_word")
-    hits = _seeds(texts, "doc_word").join(F.broadcast(seeds), "seed").select("doc_id", "item_id", start.alias("start_word"), "codes")
-    same = F.filter("item_codes", lambda code, i: F.get("codes", F.col("start_word") + i) == code)
-    compared = hits.join(F.broadcast(items.withColumnRenamed("codes", "item_codes")), "item_id").select(
-        "doc_id", "item_id", "start_word", F.size(same).alias("matched_words"), F.size("item_codes").alias("item_words")
-    )
+    # Only the words beside the passage go with a hit: a long document may have thousands of hits.
+    beside = F.slice("codes", F.greatest(start, F.lit(0)) + 1, F.col("item_words") + F.least(start, F.lit(0)))
+    hits = _seeds(texts, "doc_word").join(F.broadcast(seeds), "seed").select("doc_id", "passage", start.alias("start_word"), beside.alias("beside"))
+    same = F.filter("codes", lambda code, i: F.get("beside", i + F.least("start_word", F.lit(0))) == code)
+    compared = hits.join(F.broadcast(passages), "passage").select("doc_id", "passage", "start_word", F.size(same).alias("matched_words"), F.size("codes").alias("item_words"))
     return compared.filter(F.col("matched_words") * 100 >= F.col("item_words") * MIN_SHARE)
 
 
+def _best(aligned: DataFrame, item: str) -> DataFrame:
+    """The alignment of each document and ``item`` with most equal words, the first of several."""
+    best = F.max(F.struct("matched_words", (-F.col("start_word")).alias("back"), "item_words"))
+    return aligned.groupBy("doc_id", item).agg(best.alias("best")).select("doc_id", item, (-F.col("best.back")).alias("start_word"), "best.matched_words", "best.item_words")
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents, one row per pair.
 
@@ -71,17 +77,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     codes = word_codes(F.col("text")).alias("codes")
     items = keep(benchmark.filter("item_id IS NOT NULL").select("item_id", codes).filter(F.size("codes") >= MIN_WORDS).distinct(), "benchmark-items")
+    # Items of the same words are one passage, searched once.
+    passages = keep(items.select("codes").distinct().select(F.monotonically_increasing_id().alias("passage"), "codes"), "benchmark-passages")
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", codes)
-    seeds = keep(_seeds(items, "item_word").select("item_id", "item_word", "seed"), "benchmark-seeds")
+    seeds = keep(_seeds(passages, "item_word").select("passage", "item_word", F.size("codes").alias("item_words"), "seed"), "benchmark-seeds")
     passes = max(1, -(-seeds.count() // BROADCAST_SEEDS))
-    part = lambda frame, number: frame.filter(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
-    aligned = reduce(DataFrame.union, (_search(texts, part(items, number), part(seeds, number)) for number in range(passes)))
-    best = F.max(F.struct("matched_words", (-F.col("start_word")).alias("back"), "item_words"))
-    return (
-        aligned.groupBy("doc_id", "item_id")
-        .agg(best.alias("best"))
-        .select("doc_id", "item_id", (-F.col("best.back")).alias("start_word"), "best.matched_words", "best.item_words")
-    )
+    part = lambda frame, number: frame.filter(F.pmod(F.xxhash64("passage"), F.lit(passes)) == number)
+    # Each pass is finished before the next begins, so that tasks hold the seeds of one.
+    aligned = reduce(DataFrame.union, [keep(_best(_search(texts, part(passages, number), part(seeds, number)), "passage"), "benchmark-hits") for number in range(passes)])
+    return _best(aligned.join(passages, "passage").join(items, "codes"), "item_id")
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

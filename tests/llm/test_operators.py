@@ -142,6 +142,28 @@ def test_leaks_with_one_unchanged_span_are_found_at_any_position(spark):
     assert rows(decontaminate.benchmark_leaks(docs, items)) == {i: (7, i, 8, 15) for i in range(4)}
 
 
+def test_leaks_search_equal_items_once_and_large_benchmarks_in_parts(spark, monkeypatch):
+    kept = {}
+
+    def keep(frame, name):
+        table = kept_table(frame, name)
+        kept.setdefault(name, []).append(table.count())
+        return table
+
+    kept_table = decontaminate.keep
+    monkeypatch.setattr(decontaminate, "keep", keep)
+    item = lambda i: " ".join(f"w{i}x{k}" for k in range(12))
+    docs = spark.createDataFrame([(i, f"a {item(i)} b") for i in range(8)] + [(8, item(0)[item(0).index(" ") :])], "doc_id long, text string")
+    items = spark.createDataFrame([(i, item(i % 4)) for i in range(40)], "item_id long, text string")
+    expected = {(i, j, 1, 12, 12) for i in range(4) for j in range(i, 40, 4)} | {(8, j, -1, 11, 12) for j in range(0, 40, 4)}
+    for at_once, passes in ((1_000_000, 1), (20, 3)):
+        kept.clear()
+        monkeypatch.setattr(decontaminate, "BROADCAST_SEEDS", at_once)
+        assert {tuple(row) for row in decontaminate.benchmark_leaks(docs, items).collect()} == expected
+        assert kept["benchmark-seeds"] == [4 * 5 * 3]
+        assert len(kept["benchmark-hits"]) == passes and sum(kept["benchmark-hits"]) == 5
+
+
 def test_mix_meets_targets(spark):
     data = [(i, f"s{i % 4}" if i % 4 else None, "w " * (1 + i * 37 % 400)) for i in range(400)] + [(400, "s1", None)]
     mixed = mixing.mix(spark.createDataFrame(data, "doc_id long, source string, text string")).collect()
