@@ -94,5 +94,7 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Rows are told apart by id and text, so those without an id are searched too.
     """
     key = F.xxhash64("doc_id", "text")
-    leaked = benchmark_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked_key")).distinct()
+    # One item of each text is enough to reject a document.
+    texts = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    leaked = benchmark_leaks(docs.select(key.alias("doc_id"), "text"), texts).select(F.col("doc_id").alias("leaked_key")).distinct()
     return docs.join(leaked, key == F.col("leaked_key"), "left_anti")
