@@ -1,9 +1,10 @@
 """Log-probability of texts under a small causal self-attention model.
 
-The model works on the subword ids of a public tokenizer. How often subwords
-follow each other is counted over the whole training corpus; attention over up to
-32 subwords, trained here in numpy, corrects those counts by what the text has
-said before. Long texts are cut into overlapping windows: each scores only
+The model works on the subword ids of a public tokenizer. Which subwords it tells
+apart, and how often they follow each other, is counted over the whole training corpus;
+attention over up to 32 subwords corrects those counts by what the text has said before.
+It learns from every training text once: tasks train on their own texts side by side, and
+the mean of what they found is where the next round starts. Long texts are cut into overlapping windows: each scores only
 its second half, so every subword is scored once and sees at least half a window.
 The chance of a word is the mean of what the model gives its subwords together and
 of its share in the whole training corpus, so rare words are known better the more
@@ -14,19 +15,21 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from copy import copy
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logaudit.llm.folds import in_fold
 from logaudit.llm.kept import keep
-from logaudit.llm.words import Words, cut_words
+from logaudit.llm.words import Words, cut_words, word_hashes
 
 PIECES = r"\n| ?[^ \n]{1,100}"
 """What is cut into subwords on its own: the end of a text, or a word with the space before it."""
@@ -40,18 +43,15 @@ GROUPS = 32
 CONTEXTS = 8192
 """Pairs of kinds with follower counts of their own; after others, the last kind decides."""
 KEY_WIDTH, VALUE_WIDTH = 8, 16
-TRAIN_WINDOWS = 40_000
-"""Windows that attention is trained on, about; all counts use all documents."""
-WINDOW_BYTES = 40
-"""Text that one window scores, about."""
-EXTRACT = 1000
-"""Characters of each extract that is drawn for training."""
-TRAIN_STEPS = 600
+RATES = (0.02, 0.01, 0.005, 0.002)
+"""Learning rate of each round of training; every text takes part in one round."""
+TASK_SUBWORDS = 1_000_000
+"""Subwords that a task should have to train on, over all rounds: small tables use fewer tasks."""
 BATCH_WINDOWS = 128
 FREQUENT = 1e-6
 """Share of all tokens from which a word's count is sent to every task: a million words at most."""
 COUNTED_AT_ONCE = 1 << 19
-"""Subwords that a task holds before it hands on their counts."""
+"""Subwords that a task works on at once; a single longer text is still taken whole."""
 
 
 class Subwords:
@@ -104,26 +104,37 @@ class Vocabulary:
     rows: np.ndarray
 
 
-def choose_vocabulary(windows: np.ndarray) -> Vocabulary:
-    """Tell apart what occurs most often in a sample of windows."""
-    order = np.argsort(-np.bincount(windows.ravel(), minlength=IDS), kind="stable")
+def count_ids(windows: np.ndarray) -> np.ndarray:
+    """How often each subword id is scored."""
+    return np.bincount(windows[:, STEP + 1 :].ravel(), minlength=IDS)
+
+
+def count_kinds(kinds: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How often each kind follows each other one, then how often two kinds are scored by the same window."""
+    found = np.zeros((2, KINDS**2), dtype=np.int64)
+    for start in range(0, len(windows), 4096):
+        some = kinds[windows[start : start + 4096, STEP:]]
+        found[0] += np.bincount((some[:, :-1] * KINDS + some[:, 1:]).ravel(), minlength=KINDS**2)
+        found[1] += np.bincount((some[:, 1:, None] * KINDS + some[:, None, 1:]).ravel(), minlength=KINDS**2)
+    # Both orders of two kinds are equally frequent, so one is enough.
+    found[1] = np.triu(found[1].reshape(KINDS, KINDS)).ravel()
+    return found.ravel()
+
+
+def choose_vocabulary(windows: np.ndarray | DataFrame, total: Callable = lambda count, windows: count(windows)) -> Vocabulary:
+    """Tell apart what occurs most often in all windows; ``total`` adds up what a function counts in them."""
+    order = np.argsort(-total(count_ids, windows), kind="stable")
     kinds = np.full(IDS, KINDS - 1, dtype=np.int32)
     kinds[order[: KINDS - 1]] = np.arange(KINDS - 1)
-    of_windows = kinds[windows]
-    pairs = np.bincount((of_windows[:, :-1] * KINDS + of_windows[:, 1:]).ravel(), minlength=KINDS**2)
+    pairs, together = total(partial(count_kinds, kinds), windows).reshape(2, -1)
     rows = np.full(KINDS**2, CONTEXTS, dtype=np.int32)
     rows[np.argsort(-pairs, kind="stable")[:CONTEXTS]] = np.arange(CONTEXTS)
-    return Vocabulary(kinds, group_kinds(of_windows), rows)
+    return Vocabulary(kinds, group_kinds(together.reshape(KINDS, KINDS)), rows)
 
 
-def group_kinds(windows: np.ndarray) -> np.ndarray:
+def group_kinds(together: np.ndarray) -> np.ndarray:
     """Group of every kind: kinds that share windows more often than chance are put together."""
-    together = np.zeros((KINDS, KINDS), dtype=np.float32)
-    for start in range(0, len(windows), 4096):
-        some = windows[start : start + 4096]
-        held = np.zeros((len(some), KINDS), dtype=np.float32)
-        held[np.arange(len(some))[:, None], some] = 1
-        together += held.T @ held
+    together = together + np.triu(together, 1).T
     often = np.sqrt(np.diag(together) + 10)
     values, vectors = np.linalg.eigh(together / often / often[:, None])
     traits = vectors[:, -GROUPS:] * values[-GROUPS:]
@@ -131,11 +142,18 @@ def group_kinds(windows: np.ndarray) -> np.ndarray:
     centres = traits[:GROUPS]
     for _ in range(20):
         groups = np.argmax(traits @ centres.T, axis=1)
-        centres = np.eye(GROUPS, dtype=np.float32)[groups].T @ traits
+        centres = np.eye(GROUPS)[groups].T @ traits
         centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
     return groups
 
 
+def sum_by_kind(kinds: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Add up the rows of ``values`` that belong to each kind."""
+    width = values.shape[-1]
+    codes = kinds[..., None] * width + np.arange(width, dtype=np.int32)
+    return np.bincount(codes.ravel(), values.ravel(), KINDS * width).reshape(KINDS, width)
+
+
 def interpolated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Share of each follower in its row, and what is left for a wider estimate: more where followers vary."""
     left = 1 + 0.5 * np.count_nonzero(counts, axis=1)
@@ -163,7 +181,13 @@ class AttentionModel:
         self.group_pairs, self.group_extra = self.pairs @ in_group, self.extra @ in_group
         rng = np.random.default_rng(1)
         shapes = {"q": (KINDS, KEY_WIDTH), "k": (KINDS, KEY_WIDTH), "v": (KINDS, VALUE_WIDTH), "places": (STEP, 2 * STEP), "out": (VALUE_WIDTH, GROUPS)}
-        self.weights = {name: (rng.normal(size=shape) * 0.2).astype(np.float32) for name, shape in shapes.items()}
+        self.start({name: (rng.normal(size=shape) * 0.2).astype(np.float32) for name, shape in shapes.items()})
+
+    def start(self, weights: dict[str, np.ndarray]) -> None:
+        """Go on from ``weights``, without a memory of earlier slopes."""
+        self.weights = {name: value.copy() for name, value in weights.items()}
+        self.mean, self.square = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
+        self.steps = 0
 
     def forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
         """Factor of each group at the places of the second half, and what led to them."""
@@ -174,7 +198,8 @@ class AttentionModel:
         np.exp(attention, out=attention)
         attention /= attention.sum(axis=-1, keepdims=True)
         hidden = attention @ v
-        factors = (hidden.reshape(-1, VALUE_WIDTH) @ w["out"]).reshape(-1, STEP, GROUPS)
+        # One small product a window: numpy would spread a large one over threads that the tasks beside it need.
+        factors = hidden @ w["out"]
         np.exp(factors, out=factors)
         return factors, hidden, attention, q, k, v
 
@@ -187,32 +212,35 @@ class AttentionModel:
         groups += self.group_extra.take(row, axis=0)
         return row, groups
 
-    def train(self, windows: np.ndarray) -> None:
-        """Adam on the cross-entropy of every next group."""
-        rng, w = np.random.default_rng(2), self.weights
-        mean, square = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        for step in range(1, TRAIN_STEPS + 1):
-            batch = self.kinds[windows[rng.integers(0, len(windows), BATCH_WINDOWS)]]
-            seen, wanted = batch[:, :-1], self.groups[batch[:, STEP + 1 :, None]]
+    def train(self, windows: np.ndarray, rate: float = RATES[0]) -> None:
+        """Adam on the cross-entropy of every next group, over all windows once."""
+        w = self.weights
+        order = np.random.default_rng(2).permutation(len(windows))
+        for some in np.array_split(order, -(-len(order) // BATCH_WINDOWS)):
+            batch = self.kinds.take(windows[some])
+            seen, wanted = batch[:, :-1], self.groups.take(batch[:, STEP + 1 :])
             error, hidden, attention, q, k, v = self.forward(seen)
             error *= self.counted(seen)[1]
             error /= error.sum(axis=-1, keepdims=True)
-            np.put_along_axis(error, wanted, np.take_along_axis(error, wanted, 2) - 1, 2)
+            error.reshape(-1)[np.arange(wanted.size) * GROUPS + wanted.ravel()] -= 1
             error /= wanted.size
             back = error @ w["out"].T
             pull = back @ v.transpose(0, 2, 1)
-            pull = attention * (pull - (pull * attention).sum(axis=-1, keepdims=True))
-            slopes = {name: np.zeros_like(w[name]) for name in "qkv"}
-            np.add.at(slopes["q"], seen[:, STEP:], pull @ k)
-            np.add.at(slopes["k"], seen, pull.transpose(0, 2, 1) @ q)
-            np.add.at(slopes["v"], seen, attention.transpose(0, 2, 1) @ back)
-            slopes |= {"places": pull.sum(axis=0), "out": flat(hidden).T @ flat(error)}
-            rate = 0.02 * (1 - step / (TRAIN_STEPS + 1))
+            pull -= (back * hidden).sum(axis=-1, keepdims=True)
+            pull *= attention
+            slopes = {
+                "q": sum_by_kind(seen[:, STEP:], pull @ k),
+                "k": sum_by_kind(seen, pull.transpose(0, 2, 1) @ q),
+                "v": sum_by_kind(seen, attention.transpose(0, 2, 1) @ back),
+                "places": pull.sum(axis=0),
+                "out": (hidden.transpose(0, 2, 1) @ error).sum(axis=0),
+            }
+            self.steps += 1
             for name, slope in slopes.items():
-                mean[name] += 0.1 * (slope - mean[name])
-                square[name] += 0.01 * (slope**2 - square[name])
-                w[name] -= rate * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)
+                mean, square = self.mean[name], self.square[name]
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope**2 - square)
+                w[name] -= rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
 
     def score(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Log10 probability of each subword, given the texts' ids in a row."""
@@ -248,54 +276,74 @@ def follower_counts(vocabulary: Vocabulary, ids: np.ndarray, sizes: np.ndarray)
     return {what: np.unique(codes, return_counts=True) for what, codes in found.items()}
 
 
-def _count(path: str, vocabulary: Vocabulary):
-    """Count words by their hashes, and subwords with their followers."""
+def _rows(codes: np.ndarray, counts: np.ndarray, what: int = SUBWORDS) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), what, np.int32)), pa.array(codes, pa.int64()), pa.array(counts, pa.int64())], ["what", "code", "n"])
 
-    def rows(what: int, codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), what, np.int32)), pa.array(codes, pa.int64()), pa.array(counts, pa.int64())], ["what", "code", "n"])
 
-    def counted(hashes: list[np.ndarray], found: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        yield rows(WORDS, *np.unique(np.concatenate(hashes).view(np.int64), return_counts=True))
-        for what, (codes, counts) in follower_counts(vocabulary, *map(np.concatenate, zip(*found))).items():
-            yield rows(what, codes, counts)
+def _encode(path: str):
+    """Replace the text in the last column by its subword ids, two bytes each."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = load_subwords(path)
-        hashes, found, size = [], [], 0
         for batch in batches:
-            for words in cut_words(batch.column(0), lower=True):
-                hashes.append(words.hashes)
-                found.append(subwords.of(words))
-                size += len(found[-1][0])
-                if size >= COUNTED_AT_ONCE:
-                    yield from counted(hashes, found)
-                    hashes, found, size = [], [], 0
-        if found:
-            yield from counted(hashes, found)
+            *others, texts = batch.columns
+            for words in cut_words(texts, lower=True):
+                ids, sizes = subwords.of(words)
+                bounds = np.append(0, 2 * np.cumsum(sizes)).astype(np.int32)
+                packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u2"))])
+                some = slice(words.first_text, words.first_text + len(sizes))
+                yield pa.RecordBatch.from_arrays([*(column[some] for column in others), packed], ["row", "doc_id", "held_out", "ids"])
+
+    return encode
+
+
+def _encoded_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows at a time, the ids of their texts in a row, and how many each text has."""
+    for batch in batches:
+        column = batch.column(batch.num_columns - 1).cast(pa.binary())
+        if not len(column):
+            continue
+        bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1] // 2
+        data = np.frombuffer(column.buffers()[2], "<u2", bounds[-1])
+        first = 0
+        while first < len(column):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + COUNTED_AT_ONCE, side="right")) - 1)
+            yield batch.slice(first, last - first), data[bounds[first] : bounds[last]].astype(np.int32), np.diff(bounds[first : last + 1])
+            first = last
+
+
+def _words(subwords: Subwords, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word or end starts, and a hash of its ids: equal words have equal ids."""
+    starts = np.flatnonzero(subwords.first[ids])
+    return starts, word_hashes(ids.astype("<u2").view(np.uint8), 2 * starts, 2 * np.append(starts[1:], len(ids))).view(np.int64)
 
-    return count
 
+def _count(path: str, vocabulary: Vocabulary):
+    """Count words by their hashes, and subwords with their followers."""
 
-def sample_windows(texts: DataFrame, path: str) -> np.ndarray:
-    """Windows over a sample of ``text`` that does not grow with the table; one of ends if there is none.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = load_subwords(path)
+        for _, ids, sizes in _encoded_texts(batches):
+            yield _rows(*np.unique(_words(subwords, ids)[1], return_counts=True), WORDS)
+            for what, (codes, counts) in follower_counts(vocabulary, ids, sizes).items():
+                yield _rows(codes, counts, what)
 
-    Extracts of equal length are drawn from all texts, so a long text counts by its length alone.
-    """
+    return count
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = load_subwords(path)
-        for batch in batches:
-            for words in cut_words(batch.column(0), lower=True):
-                windows = cut_windows(*subwords.of(words))[0]
-                yield pa.RecordBatch.from_arrays([pa.array([window.tobytes() for window in windows], pa.binary())], ["ids"])
 
-    extracts = (F.length("text") / EXTRACT).cast("int") + 1
-    total = texts.agg(F.coalesce(F.sum(extracts), F.lit(0))).first()[0]
-    parts = max(1, total * EXTRACT // (TRAIN_WINDOWS * WINDOW_BYTES))
-    drawn = F.filter(F.sequence(F.lit(0), extracts - 1), lambda number: F.pmod(F.xxhash64("doc_id", number), F.lit(parts)) == 0)
-    some = texts.filter("text IS NOT NULL").select(F.explode(F.transform(drawn, lambda number: F.substr("text", number * EXTRACT + 1, F.lit(EXTRACT)))).alias("text"))
-    found = some.mapInArrow(cut, "ids binary").toArrow()["ids"].to_pylist()
-    return np.frombuffer(b"".join(found), np.int32).reshape(-1, 2 * STEP + 1) if found else np.full((1, 2 * STEP + 1), load_subwords(path).end, np.int32)
+def _total(count: Callable[[np.ndarray], np.ndarray], texts: DataFrame) -> np.ndarray:
+    """Add up what ``count`` finds in the windows of all encoded texts."""
+    size = len(count(np.empty((0, 2 * STEP + 1), dtype=np.int32)))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(size, dtype=np.int64)
+        for _, ids, sizes in _encoded_texts(batches):
+            found += count(cut_windows(ids, sizes)[0])
+        codes = np.flatnonzero(found)
+        yield _rows(codes, found[codes])
+
+    counts = texts.select("ids").mapInArrow(add_up, "what int, code long, n long").groupBy("what", "code").agg(F.sum("n").alias("n"))
+    return _column(counts, SUBWORDS, size)
 
 
 def _column(counts: DataFrame, what: int, size: int) -> np.ndarray:
@@ -306,6 +354,31 @@ def _column(counts: DataFrame, what: int, size: int) -> np.ndarray:
     return found
 
 
+def train_on_all(model: AttentionModel, shared: Broadcast, texts: DataFrame, subwords: int) -> None:
+    """Train attention on every encoded text; ``shared`` holds the model as all tasks get it."""
+    names = list(model.weights)
+    for number, rate in enumerate(RATES):
+        weights = model.weights
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, trained = copy(shared.value), 0
+            own.start(weights)
+            for _, ids, sizes in _encoded_texts(batches):
+                windows = cut_windows(ids, sizes)[0]
+                own.train(windows, rate)
+                trained += len(windows)
+            if trained:
+                yield pa.RecordBatch.from_pydict({"trained": [trained], **{name: [own.weights[name].tobytes()] for name in names}})
+
+        of_round = texts.filter(F.pmod(F.xxhash64("row"), F.lit(len(RATES))) == number).select("ids")
+        tasks = of_round.coalesce(max(1, subwords // TASK_SUBWORDS))
+        found = tasks.mapInArrow(train, ", ".join(["trained long", *(f"{name} binary" for name in names)])).toArrow()
+        if len(found):
+            share = found["trained"].to_numpy() / found["trained"].to_numpy().sum()
+            mean = lambda name: sum(part * np.frombuffer(value.as_py(), np.float32) for part, value in zip(share, found[name]))
+            model.start({name: mean(name).astype(np.float32).reshape(weights[name].shape) for name in names})
+
+
 def text_scores(docs: DataFrame, held_out_fold: int = 1, tokenizer: str | None = None) -> DataFrame:
     """Score every whole text, learning from all folds but one.
 
@@ -316,60 +389,55 @@ def text_scores(docs: DataFrame, held_out_fold: int = 1, tokenizer: str | None =
     defaults to ``byte_bpe_50k.tiktoken`` in the folder ``TOKENIZER_DIR``.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    training = docs.filter(~in_fold(F.col("doc_id"), held_out_fold)).select("doc_id", "text")
-    windows = sample_windows(training, path)
-    vocabulary = choose_vocabulary(windows)
-    found = training.select("text").mapInArrow(_count(path, vocabulary), "what int, code long, n long")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", in_fold(F.col("doc_id"), held_out_fold).alias("held_out"), "text")
+    of_row = f"row long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean"
+    encoded = keep(rows.mapInArrow(_encode(path), f"{of_row}, ids binary"), "text-ids")
+    training = encoded.filter(~F.col("held_out"))
+    vocabulary = choose_vocabulary(training, _total)
+    found = training.select("ids").mapInArrow(_count(path, vocabulary), "what int, code long, n long")
     all_counts = keep(found.groupBy("what", "code").agg(F.sum("n").alias("n")), "text-counts")
     counts = all_counts.filter(F.col("what") == WORDS).select(F.col("code").alias("word"), "n")
-    ends, (words, kinds) = training.count(), counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    tokens, kinds = words + ends, kinds + (ends > 0)
+    tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     table = counts.filter(F.col("n") >= max(1, tokens * FREQUENT)).orderBy("word").toArrow()
     common, times = table["word"].to_numpy(), table["n"].to_numpy()
-    model = AttentionModel(vocabulary, _column(all_counts, SUBWORDS, IDS), _column(all_counts, PAIRS, KINDS**2), _column(all_counts, TRIPLES, CONTEXTS * KINDS))
-    model.train(windows)
+    subword_counts = _column(all_counts, SUBWORDS, IDS)
+    model = AttentionModel(vocabulary, subword_counts, _column(all_counts, PAIRS, KINDS**2), _column(all_counts, TRIPLES, CONTEXTS * KINDS))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    train_on_all(model, shared, training, int(subword_counts.sum()))
+    weights = model.weights
 
     whole = tokens + 0.5 * (kinds + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        subwords = load_subwords(path)
-        for batch in batches:
-            for cut in cut_words(batch.column(2), lower=True):
-                ids, lengths = subwords.of(cut)
-                by_model = np.add.reduceat(model.score(ids, lengths), np.flatnonzero(subwords.first[ids]))
-                sizes = np.diff(cut.offsets) + 1
-                stops = np.cumsum(sizes)
-                # Every text's words, then its end, whose count is known.
-                codes, count = np.zeros(stops[-1], dtype=np.int64), np.full(stops[-1], ends)
-                inner = np.ones(stops[-1], dtype=bool)
-                inner[stops - 1] = False
-                codes[inner] = cut.hashes.view(np.int64)
-                if len(common):
-                    place = np.minimum(np.searchsorted(common, codes[inner]), len(common) - 1)
-                    count[inner] = np.where(common[place] == codes[inner], times[place], -1)
-                else:
-                    count[inner] = -1
-                rare = count < 0
-                share = np.where(rare, 1, count + 0.5) / whole
-                of_text = lambda values: np.add.reduceat(np.where(rare, 0, values), stops - sizes)
-                held = np.append(0, np.cumsum(rare))[np.append(0, stops)].astype(np.int32)
-                some = slice(cut.first_text, cut.first_text + len(sizes))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch.column(i)[some] for i in (0, 1)),
-                        pa.array(sizes, pa.int64()),
-                        pa.array(of_text(count > 0), pa.int64()),
-                        pa.array(of_text(np.log10(share))),
-                        pa.array(of_text(np.log10((np.maximum(count, 0) / max(tokens, 1) + 10**by_model) / 2))),
-                        pa.ListArray.from_arrays(held, pa.StructArray.from_arrays([pa.array(codes[rare]), pa.array(by_model[rare])], ["word", "by_model"])),
-                    ],
-                    ["row", "doc_id", "n_tokens", "known", "logs", "score", "rare"],
-                )
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    columns = f"row long, doc_id {kind}, n_tokens long, known long, logs double, score double, rare array<struct<word: long, by_model: double>>"
-    scored = keep(rows.mapInArrow(score, columns), "text-scores")
+        subwords, trained = load_subwords(path), copy(shared.value)
+        trained.start(weights)
+        for batch, ids, lengths in _encoded_texts(batches):
+            starts, codes = _words(subwords, ids)
+            by_model = np.add.reduceat(trained.score(ids, lengths), starts)
+            stops = np.searchsorted(starts, np.cumsum(lengths))
+            sizes = np.diff(stops, prepend=0)
+            count = np.full(len(codes), -1)
+            if len(common):
+                place = np.minimum(np.searchsorted(common, codes), len(common) - 1)
+                count = np.where(common[place] == codes, times[place], -1)
+            rare = count < 0
+            share = np.where(rare, 1, count + 0.5) / whole
+            of_text = lambda values: np.add.reduceat(np.where(rare, 0, values), stops - sizes)
+            held = np.append(0, np.cumsum(rare))[np.append(0, stops)].astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *batch.columns[:-1],
+                    pa.array(sizes, pa.int64()),
+                    pa.array(of_text(count > 0), pa.int64()),
+                    pa.array(of_text(np.log10(share))),
+                    pa.array(of_text(np.log10((np.maximum(count, 0) / max(tokens, 1) + 10**by_model) / 2))),
+                    pa.ListArray.from_arrays(held, pa.StructArray.from_arrays([pa.array(codes[rare]), pa.array(by_model[rare])], ["word", "by_model"])),
+                ],
+                ["row", "doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"],
+            )
+
+    columns = f"{of_row}, n_tokens long, known long, logs double, score double, rare array<struct<word: long, by_model: double>>"
+    scored = keep(encoded.mapInArrow(score, columns), "text-scores")
     seen = F.coalesce("n", F.lit(0))
     rare = (
         scored.select("row", F.inline("rare"))
@@ -387,7 +455,7 @@ def text_scores(docs: DataFrame, held_out_fold: int = 1, tokenizer: str | None =
         .join(rare, "row", "left")
         .select(
             "doc_id",
-            in_fold(F.col("doc_id"), held_out_fold).alias("held_out"),
+            "held_out",
             "n_tokens",
             with_rare("known", "more_known").alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -250,6 +251,32 @@ def test_text_scores_of_an_empty_table(docs):
     assert attention.text_scores(docs.limit(0)).collect() == []
 
 
+def test_vocabulary_and_attention_learn_from_every_text(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    # Made-up texts of 2.4 MB in all; only one of them holds the last word.
+    texts = [" ".join(f"w{(i * k) % 997}" for k in range(1, 2001)) for i in range(250)] + ["zebra"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "row long, text string").selectExpr("row", "row AS doc_id", "false AS held_out", "text")
+    encoded = docs.mapInArrow(attention._encode(path), "row long, doc_id long, held_out boolean, ids binary").cache()
+    parts = [attention.load_subwords(path).of(words) for words in cut_words(pa.array(texts), lower=True)]
+    windows = np.concatenate([attention.cut_windows(*part)[0] for part in parts])
+    here, there = attention.choose_vocabulary(windows), attention.choose_vocabulary(encoded, attention._total)
+    assert all(np.array_equal(getattr(here, name), getattr(there, name)) for name in ("kinds", "groups", "rows"))
+
+    class Counting:
+        """Stands in for the model: its weights count what it was trained on."""
+
+        def start(self, weights):
+            self.weights = {name: value.copy() for name, value in weights.items()}
+
+        def train(self, windows, rate):
+            self.weights["seen"] += np.bincount(windows[:, attention.STEP + 1 :].ravel(), minlength=attention.IDS)
+
+    model = Counting()
+    model.start({"seen": np.zeros(attention.IDS, np.float32)})
+    attention.train_on_all(model, SimpleNamespace(value=model), encoded, subwords=1)
+    assert np.array_equal(model.weights["seen"], attention.count_ids(windows))
+
+
 def test_chances_of_all_next_subwords_add_up_to_one():
     rng = np.random.default_rng(5)
     ids = np.append(rng.integers(1000, 4000, 5000), 198)
