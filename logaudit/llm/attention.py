@@ -27,9 +27,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logaudit.llm.blocks import partitions, to_partitions
 from logaudit.llm.folds import in_fold
 from logaudit.llm.kept import keep
-from logaudit.llm.words import Words, cut_words, word_hashes
+from logaudit.llm.words import SPACE, Words, cut_words, word_hashes
 
 PIECES = r"\n| ?[^ \n]{1,100}"
 """What is cut into subwords on its own: the end of a text, or a word with the space before it."""
@@ -48,8 +49,12 @@ RATES = (0.02, 0.01, 0.005, 0.002)
 TASK_SUBWORDS = 1_000_000
 """Subwords that a task should have to train on, over all rounds: small tables use fewer tasks."""
 BATCH_WINDOWS = 128
-FREQUENT = 1e-6
-"""Share of all tokens from which a word's count is sent to every task: a million words at most."""
+SCORED_WINDOWS = 512
+"""Windows scored at once."""
+COMMON_WORDS = 1 << 18
+"""Most frequent words, whose counts are sent to every task; those of all others are joined."""
+ENCODED_AT_ONCE = 1 << 22
+"""Bytes of text whose different words are encoded together; a single longer text is still taken whole."""
 COUNTED_AT_ONCE = 1 << 19
 """Subwords that a task works on at once; a single longer text is still taken whole."""
 
@@ -66,11 +71,18 @@ class Subwords:
         self.first[[rank for token, rank in ranks.items() if token[:1] in b" \n"]] = True
 
     def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and how many each text has."""
-        data = words.data.tobytes()
-        texts = (b" ".join([b"", *data[start:stop].split()]) for start, stop in zip(words.bounds[:-1], words.bounds[1:]))
-        ids = np.array(self.encoding.encode_ordinary(b"".join(text + b"\n" for text in texts).decode()), np.int32)
-        return ids, np.diff(np.flatnonzero(ids == self.end) + 1, prepend=0)
+        """Ids of all texts in a row, and how many each text has. Each different word is encoded once."""
+        letters, bounds = words.data[~SPACE[words.data]], np.append(0, np.cumsum(words.ends - words.starts)).astype(np.int32)
+        coded = pa.Array.from_buffers(pa.binary(), len(words.starts), [None, pa.py_buffer(bounds), pa.py_buffer(letters)]).dictionary_encode()
+        different = b" ".join([b"", *coded.dictionary.to_numpy(zero_copy_only=False)]) + b"\n"
+        found = self.encoding.encode_to_numpy(different.decode()).astype(np.int32)
+        begins = np.flatnonzero(self.first[found])
+        # The end of a text is the last of the different words.
+        order = np.insert(coded.indices.to_numpy(), words.offsets[1:], len(begins) - 1)
+        sizes = np.diff(begins, append=len(found))[order]
+        stops = np.cumsum(sizes)
+        ids = found[np.repeat(begins[order] - (stops - sizes), sizes) + np.arange(stops[-1])]
+        return ids, np.diff(stops[words.offsets[1:] + np.arange(len(words.offsets) - 1)], prepend=0)
 
 
 @cache
@@ -112,12 +124,16 @@ def count_ids(windows: np.ndarray) -> np.ndarray:
 def count_kinds(kinds: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """How often each kind follows each other one, then how often two kinds are scored by the same window."""
     found = np.zeros((2, KINDS**2), dtype=np.int64)
-    for start in range(0, len(windows), 4096):
-        some = kinds[windows[start : start + 4096, STEP:]]
-        found[0] += np.bincount((some[:, :-1] * KINDS + some[:, 1:]).ravel(), minlength=KINDS**2)
-        found[1] += np.bincount((some[:, 1:, None] * KINDS + some[:, None, 1:]).ravel(), minlength=KINDS**2)
-    # Both orders of two kinds are equally frequent, so one is enough.
-    found[1] = np.triu(found[1].reshape(KINDS, KINDS)).ravel()
+    for start in range(0, len(windows), 8192):
+        # One row a place, so that two places are compared for all windows at once.
+        some = kinds[windows[start : start + 8192, STEP:].T]
+        found[0] += np.bincount((some[:-1] * KINDS + some[1:]).ravel(), minlength=KINDS**2)
+        later = [(some[place] * KINDS + some[place + 1 :]).ravel() for place in range(1, STEP)]
+        found[1] += np.bincount(np.concatenate(later), minlength=KINDS**2)
+    # Both orders of two kinds are equally frequent, so one is enough. Every place also meets itself.
+    together = found[1].reshape(KINDS, KINDS)
+    alone = np.bincount(kinds[windows[:, STEP + 1 :]].ravel(), minlength=KINDS)
+    found[1] = np.triu(together + together.T + np.diag(alone)).ravel()
     return found.ravel()
 
 
@@ -149,9 +165,12 @@ def group_kinds(together: np.ndarray) -> np.ndarray:
 
 def sum_by_kind(kinds: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Add up the rows of ``values`` that belong to each kind."""
-    width = values.shape[-1]
-    codes = kinds[..., None] * width + np.arange(width, dtype=np.int32)
-    return np.bincount(codes.ravel(), values.ravel(), KINDS * width).reshape(KINDS, width)
+    # Two numbers are added at a time, as the parts of a complex one.
+    pairs = values.view(np.complex64)
+    places = np.arange(KINDS * pairs.shape[-1]).reshape(KINDS, -1)
+    found = np.zeros(places.size, dtype=np.complex64)
+    np.add.at(found, places.take(kinds, axis=0).ravel(), pairs.ravel())
+    return found.view(np.float32).reshape(KINDS, -1)
 
 
 def interpolated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,47 +189,55 @@ class AttentionModel:
 
     def __init__(self, vocabulary: Vocabulary, ids: np.ndarray, pairs: np.ndarray, triples: np.ndarray):
         """``ids`` counts every subword, ``pairs`` what follows each kind, ``triples`` what follows each row."""
-        self.kinds, self.groups, self.rows = vocabulary.kinds, vocabulary.groups, vocabulary.rows
+        # Numpy looks up indices of this type without converting them first.
+        self.kinds, self.groups = vocabulary.kinds.astype(np.intp), vocabulary.groups
         counts = ids + 0.5
         of_kind = np.bincount(self.kinds, counts, KINDS)
         self.within = np.log(counts / of_kind[self.kinds]).astype(np.float32)
         own, wider = interpolated(pairs.reshape(KINDS, KINDS))
-        self.pairs = own + wider[:, None] * (of_kind / of_kind.sum()).astype(np.float32)
-        self.extra, self.wider = interpolated(np.append(triples, np.zeros(KINDS, np.int64)).reshape(-1, KINDS))
-        in_group = np.eye(GROUPS, dtype=np.float32)[self.groups]
-        self.group_pairs, self.group_extra = self.pairs @ in_group, self.extra @ in_group
+        by_last = own + wider[:, None] * (of_kind / of_kind.sum()).astype(np.float32)
+        own, wider = interpolated(triples.reshape(CONTEXTS, KINDS))
+        # A row belongs to one pair of kinds. Pairs without a row of their own get that of the last kind, after all others.
+        counted = np.flatnonzero(vocabulary.rows < CONTEXTS)
+        last = np.zeros(CONTEXTS, dtype=np.int64)
+        last[vocabulary.rows[counted]] = counted % KINDS
+        self.rows = np.tile(np.arange(CONTEXTS, CONTEXTS + KINDS), KINDS)
+        self.rows[counted] = vocabulary.rows[counted]
+        own += wider[:, None] * by_last[last]
+        self.shares = np.concatenate([own, by_last])
+        self.group_shares = self.shares @ np.eye(GROUPS, dtype=np.float32)[self.groups]
         rng = np.random.default_rng(1)
         shapes = {"q": (KINDS, KEY_WIDTH), "k": (KINDS, KEY_WIDTH), "v": (KINDS, VALUE_WIDTH), "places": (STEP, 2 * STEP), "out": (VALUE_WIDTH, GROUPS)}
         self.start({name: (rng.normal(size=shape) * 0.2).astype(np.float32) for name, shape in shapes.items()})
 
     def start(self, weights: dict[str, np.ndarray]) -> None:
         """Go on from ``weights``, without a memory of earlier slopes."""
-        self.weights = {name: value.copy() for name, value in weights.items()}
-        self.mean, self.square = ({name: np.zeros_like(value) for name, value in weights.items()} for _ in range(2))
+        self.all = np.concatenate(list(weights.values()), axis=None)
+        parts = np.split(self.all, np.cumsum([value.size for value in weights.values()])[:-1])
+        self.weights = {name: part.reshape(value.shape) for part, (name, value) in zip(parts, weights.items())}
+        self.mean, self.square = np.zeros_like(self.all), np.zeros_like(self.all)
         self.steps = 0
 
     def forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
         """Factor of each group at the places of the second half, and what led to them."""
         w = self.weights
-        q, k, v = w["q"].take(seen[:, STEP:], axis=0), w["k"].take(seen, axis=0), w["v"].take(seen, axis=0)
-        attention = q @ k.transpose(0, 2, 1)
-        attention += w["places"] + _AHEAD
+        q, k = w["q"].take(seen[:, STEP:], axis=0), w["k"].take(seen, axis=0)
+        # The last column adds up the attention of a place, which is divided by it only afterwards.
+        v = np.append(w["v"], np.ones((KINDS, 1), np.float32), axis=1).take(seen, axis=0)
+        attention = k @ q.transpose(0, 2, 1).copy()
+        attention += (w["places"] + _AHEAD).T.copy()
         np.exp(attention, out=attention)
-        attention /= attention.sum(axis=-1, keepdims=True)
-        hidden = attention @ v
+        hidden = attention.transpose(0, 2, 1) @ v
+        part = 1 / hidden[..., -1:]
+        hidden = hidden[..., :-1] * part
         # One small product a window: numpy would spread a large one over threads that the tasks beside it need.
         factors = hidden @ w["out"]
         np.exp(factors, out=factors)
-        return factors, hidden, attention, q, k, v
+        return factors, hidden, part, attention, q, k, v
 
-    def counted(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Context of the places in the second half, and the probability of each group there by counts."""
-        last = seen[:, STEP:]
-        row = self.rows.take(seen[:, STEP - 1 : -1] * KINDS + last)
-        groups = self.group_pairs.take(last, axis=0)
-        groups *= self.wider.take(row)[..., None]
-        groups += self.group_extra.take(row, axis=0)
-        return row, groups
+    def context(self, seen: np.ndarray) -> np.ndarray:
+        """Row of ``shares`` that holds for each place in the second half."""
+        return self.rows.take(seen[:, STEP - 1 : -1] * KINDS + seen[:, STEP:])
 
     def train(self, windows: np.ndarray, rate: float = RATES[0]) -> None:
         """Adam on the cross-entropy of every next group, over all windows once."""
@@ -219,41 +246,40 @@ class AttentionModel:
         for some in np.array_split(order, -(-len(order) // BATCH_WINDOWS)):
             batch = self.kinds.take(windows[some])
             seen, wanted = batch[:, :-1], self.groups.take(batch[:, STEP + 1 :])
-            error, hidden, attention, q, k, v = self.forward(seen)
-            error *= self.counted(seen)[1]
-            error /= error.sum(axis=-1, keepdims=True)
-            error.reshape(-1)[np.arange(wanted.size) * GROUPS + wanted.ravel()] -= 1
-            error /= wanted.size
-            back = error @ w["out"].T
-            pull = back @ v.transpose(0, 2, 1)
-            pull -= (back * hidden).sum(axis=-1, keepdims=True)
+            error, hidden, part, attention, q, k, v = self.forward(seen)
+            error *= self.group_shares.take(self.context(seen), axis=0)
+            error *= 1 / (wanted.size * np.einsum("wpg->wp", error)[..., None])
+            error.reshape(-1)[np.arange(wanted.size) * GROUPS + wanted.ravel()] -= 1 / wanted.size
+            back = error @ w["out"].T.copy()
+            back *= part
+            level = np.einsum("wpv,wpv->wp", back, hidden)[:, None]
+            pull = v @ np.concatenate([back.transpose(0, 2, 1), -level], axis=1)
             pull *= attention
             slopes = {
-                "q": sum_by_kind(seen[:, STEP:], pull @ k),
-                "k": sum_by_kind(seen, pull.transpose(0, 2, 1) @ q),
-                "v": sum_by_kind(seen, attention.transpose(0, 2, 1) @ back),
-                "places": pull.sum(axis=0),
+                "q": sum_by_kind(seen[:, STEP:], pull.transpose(0, 2, 1) @ k),
+                "k": sum_by_kind(seen, pull @ q),
+                "v": sum_by_kind(seen, attention @ back),
+                "places": pull.sum(axis=0).T,
                 "out": (hidden.transpose(0, 2, 1) @ error).sum(axis=0),
             }
+            slope = np.concatenate([slopes[name] for name in w], axis=None)
             self.steps += 1
-            for name, slope in slopes.items():
-                mean, square = self.mean[name], self.square[name]
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                w[name] -= rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+            self.mean += 0.1 * (slope - self.mean)
+            self.square += 0.01 * (slope * slope - self.square)
+            self.all -= rate / (1 - 0.9**self.steps) * self.mean / (np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-8)
 
     def score(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Log10 probability of each subword, given the texts' ids in a row."""
         windows, owner, scored = cut_windows(ids, sizes)
         found = []
-        for start in range(0, len(owner), BATCH_WINDOWS):
-            some = slice(start, start + BATCH_WINDOWS)
+        for start in range(0, len(owner), SCORED_WINDOWS):
+            some = slice(start, start + SCORED_WINDOWS)
             batch = self.kinds.take(windows[some])
             seen, wanted = batch[:, :-1], batch[:, STEP + 1 :]
             factors = self.forward(seen)[0]
-            row, groups = self.counted(seen)
-            chance = self.wider.take(row) * self.pairs.take(seen[:, STEP:] * KINDS + wanted) + self.extra.take(row * KINDS + wanted)
-            chance *= factors.take(np.arange(wanted.size).reshape(wanted.shape) * GROUPS + self.groups.take(wanted)) / np.einsum("wpg,wpg->wp", factors, groups)
+            row = self.context(seen)
+            chance = self.shares.take(row * KINDS + wanted) / np.einsum("wpg,wpg->wp", factors, self.group_shares.take(row, axis=0))
+            chance *= factors.take(np.arange(wanted.size).reshape(wanted.shape) * GROUPS + self.groups.take(wanted))
             logs = np.log(chance) + self.within.take(windows[some, STEP + 1 :])
             found.append(logs[np.arange(STEP) < scored[some, None]])
         return np.concatenate(found) / np.log(10)
@@ -262,7 +288,11 @@ class AttentionModel:
 _AHEAD = np.where(np.arange(2 * STEP) > np.arange(STEP, 2 * STEP)[:, None], np.float32(-1e9), np.float32(0))
 
 
-WORDS, SUBWORDS, PAIRS, TRIPLES = range(4)
+SUBWORDS, PAIRS, TRIPLES = range(3)
+BEGINS = np.cumsum([0, IDS, KINDS**2, CONTEXTS * KINDS])
+"""Where the counts of each sort begin in one array, and where the last ones end."""
+PARTS = 64
+"""Parts of an array of counts that are added up side by side; neighbours go to different ones."""
 
 
 def follower_counts(vocabulary: Vocabulary, ids: np.ndarray, sizes: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -276,10 +306,6 @@ def follower_counts(vocabulary: Vocabulary, ids: np.ndarray, sizes: np.ndarray)
     return {what: np.unique(codes, return_counts=True) for what, codes in found.items()}
 
 
-def _rows(codes: np.ndarray, counts: np.ndarray, what: int = SUBWORDS) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(codes), what, np.int32)), pa.array(codes, pa.int64()), pa.array(counts, pa.int64())], ["what", "code", "n"])
-
-
 def _encode(path: str):
     """Replace the text in the last column by its subword ids, two bytes each."""
 
@@ -287,7 +313,7 @@ def _encode(path: str):
         subwords = load_subwords(path)
         for batch in batches:
             *others, texts = batch.columns
-            for words in cut_words(texts, lower=True):
+            for words in cut_words(texts, lower=True, at_once=ENCODED_AT_ONCE):
                 ids, sizes = subwords.of(words)
                 bounds = np.append(0, 2 * np.cumsum(sizes)).astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u2"))])
@@ -318,40 +344,64 @@ def _words(subwords: Subwords, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return starts, word_hashes(ids.astype("<u2").view(np.uint8), 2 * starts, 2 * np.append(starts[1:], len(ids))).view(np.int64)
 
 
-def _count(path: str, vocabulary: Vocabulary):
-    """Count words by their hashes, and subwords with their followers."""
+def _count_words(path: str):
+    """Count words by their hashes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         subwords = load_subwords(path)
-        for _, ids, sizes in _encoded_texts(batches):
-            yield _rows(*np.unique(_words(subwords, ids)[1], return_counts=True), WORDS)
-            for what, (codes, counts) in follower_counts(vocabulary, ids, sizes).items():
-                yield _rows(codes, counts, what)
+        for _, ids, _ in _encoded_texts(batches):
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(_words(subwords, ids)[1], return_counts=True))), ["word", "n"])
 
     return count
 
 
-def _total(count: Callable[[np.ndarray], np.ndarray], texts: DataFrame) -> np.ndarray:
-    """Add up what ``count`` finds in the windows of all encoded texts."""
-    size = len(count(np.empty((0, 2 * STEP + 1), dtype=np.int32)))
+def _least_common(counts: DataFrame) -> int:
+    """Least count ``n`` that no more than ``COMMON_WORDS`` words reach."""
+    sizes = counts.groupBy("n").count().orderBy(F.desc("n")).toArrow()
+    reached = np.cumsum(sizes["count"].to_numpy()) <= COMMON_WORDS
+    return int(sizes["n"].to_numpy()[reached].min(initial=np.iinfo(np.int64).max))
+
+
+def _pack(part: int, counts: np.ndarray) -> pa.RecordBatch:
+    """One row: places and values of all counts other than zero, as bytes."""
+    places = np.flatnonzero(counts)
+    return pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "places": [places.astype("<u4").tobytes()], "counts": [counts[places].tobytes()]})
+
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpack(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for part, places, counts in zip(*rows.columns):
+        yield part.as_py(), np.frombuffer(places.as_py(), "<u4"), np.frombuffer(counts.as_py(), np.int64)
+
+
+def _add_up(count: Callable, size: int, texts: DataFrame) -> np.ndarray:
+    """Sum of what ``count`` finds in all encoded texts: pairs of places in an array of ``size``, and counts there."""
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size, dtype=np.int64)
         for _, ids, sizes in _encoded_texts(batches):
-            found += count(cut_windows(ids, sizes)[0])
-        codes = np.flatnonzero(found)
-        yield _rows(codes, found[codes])
+            for places, counts in count(ids, sizes):
+                found[places] += counts
+        yield from (_pack(part, found[part::PARTS]) for part in range(PARTS))
+
+    def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, places, counts in _unpack(batch):
+                found.setdefault(part, np.zeros(-(-size // PARTS), dtype=np.int64))[places] += counts
+        yield from (_pack(part, counts) for part, counts in found.items())
 
-    counts = texts.select("ids").mapInArrow(add_up, "what int, code long, n long").groupBy("what", "code").agg(F.sum("n").alias("n"))
-    return _column(counts, SUBWORDS, size)
+    packed = "part int, places binary, counts binary"
+    dealt = to_partitions(texts.select("ids").mapInArrow(of_task, packed), min(partitions(texts.sparkSession), PARTS))
+    total = np.zeros(size, dtype=np.int64)
+    for part, places, counts in _unpack(dealt.mapInArrow(of_part, packed).toArrow()):
+        total[part::PARTS][places] = counts
+    return total
 
 
-def _column(counts: DataFrame, what: int, size: int) -> np.ndarray:
-    """Counts ``n`` of one sort by ``code``, as an array."""
-    table = counts.filter(F.col("what") == what).select("code", "n").toArrow()
-    found = np.zeros(size, dtype=np.int64)
-    found[table["code"].to_numpy()] = table["n"].to_numpy()
-    return found
+def _total(count: Callable[[np.ndarray], np.ndarray], texts: DataFrame) -> np.ndarray:
+    """Add up what ``count`` finds in the windows of all encoded texts."""
+    size = len(count(np.empty((0, 2 * STEP + 1), dtype=np.int32)))
+    return _add_up(lambda ids, sizes: [(slice(None), count(cut_windows(ids, sizes)[0]))], size, texts)
 
 
 def train_on_all(model: AttentionModel, shared: Broadcast, texts: DataFrame, subwords: int) -> None:
@@ -394,16 +444,16 @@ def text_scores(docs: DataFrame, held_out_fold: int = 1, tokenizer: str | None =
     encoded = keep(rows.mapInArrow(_encode(path), f"{of_row}, ids binary"), "text-ids")
     training = encoded.filter(~F.col("held_out"))
     vocabulary = choose_vocabulary(training, _total)
-    found = training.select("ids").mapInArrow(_count(path, vocabulary), "what int, code long, n long")
-    all_counts = keep(found.groupBy("what", "code").agg(F.sum("n").alias("n")), "text-counts")
-    counts = all_counts.filter(F.col("what") == WORDS).select(F.col("code").alias("word"), "n")
+    followers = lambda ids, sizes: ((codes + BEGINS[what], n) for what, (codes, n) in follower_counts(vocabulary, ids, sizes).items())
+    by_sort = np.split(_add_up(followers, BEGINS[-1], training), BEGINS[1:-1])
+    found = training.select("ids").mapInArrow(_count_words(path), "word long, n long")
+    counts = keep(found.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    table = counts.filter(F.col("n") >= max(1, tokens * FREQUENT)).orderBy("word").toArrow()
+    table = counts.filter(F.col("n") >= _least_common(counts)).orderBy("word").toArrow()
     common, times = table["word"].to_numpy(), table["n"].to_numpy()
-    subword_counts = _column(all_counts, SUBWORDS, IDS)
-    model = AttentionModel(vocabulary, subword_counts, _column(all_counts, PAIRS, KINDS**2), _column(all_counts, TRIPLES, CONTEXTS * KINDS))
+    model = AttentionModel(vocabulary, *by_sort)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    train_on_all(model, shared, training, int(subword_counts.sum()))
+    train_on_all(model, shared, training, int(by_sort[SUBWORDS].sum()))
     weights = model.weights
 
     whole = tokens + 0.5 * (kinds + 1)
@@ -418,8 +468,9 @@ def text_scores(docs: DataFrame, held_out_fold: int = 1, tokenizer: str | None =
             sizes = np.diff(stops, prepend=0)
             count = np.full(len(codes), -1)
             if len(common):
-                place = np.minimum(np.searchsorted(common, codes), len(common) - 1)
-                count = np.where(common[place] == codes, times[place], -1)
+                different, which = np.unique(codes, return_inverse=True)
+                place = np.minimum(np.searchsorted(common, different), len(common) - 1)
+                count = np.where(common[place] == different, times[place], -1)[which]
             rare = count < 0
             share = np.where(rare, 1, count + 0.5) / whole
             of_text = lambda values: np.add.reduceat(np.where(rare, 0, values), stops - sizes)

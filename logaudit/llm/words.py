@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +37,16 @@ class Words:
     """
 
     first_text: int
-    hashes: np.ndarray
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
     bounds: np.ndarray
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return word_hashes(self.data, self.starts, self.ends)
+
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``n``."""
@@ -91,8 +95,8 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return range_hashes(words, starts, starts + width)
 
 
-def cut_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Iterator[Words]:
-    """Words of every text, null as empty, in slices of bounded size."""
+def cut_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE, at_once: int = SLICE_BYTES) -> Iterator[Words]:
+    """Words of every text, null as empty, in slices of about ``at_once`` bytes."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     if not len(texts):
         return
@@ -101,7 +105,7 @@ def cut_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE)
     data = np.frombuffer(buffer, dtype=np.uint8) if buffer else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + at_once, side="right")) - 1)
         part = data[bounds[first] : bounds[last]]
         yield _cut(first, _TO_LOWER[part] if lower else part, bounds[first : last + 1] - bounds[first], between)
         first = last
@@ -118,4 +122,4 @@ def _cut(first: int, data: np.ndarray, bounds: np.ndarray, between: np.ndarray)
     edges = bounds[1:][filled] - 1
     stops[edges] = inside[1:-1][edges]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    return Words(first, word_hashes(data, starts, ends), np.searchsorted(starts, bounds), starts, ends, data, bounds)
+    return Words(first, np.searchsorted(starts, bounds), starts, ends, data, bounds)

@@ -247,6 +247,36 @@ def test_text_scores(docs, texts):
     assert scored[0][-1] == scored[1][-1] == scored[2][-1]  # null, empty and blank texts
 
 
+def test_text_scores_do_not_depend_on_which_counts_tasks_hold(docs, monkeypatch):
+    expected = rows(attention.text_scores(docs))
+    monkeypatch.setattr(attention, "COMMON_WORDS", 3)
+    found = rows(attention.text_scores(docs))
+    assert all(found[i] == pytest.approx(row) for i, row in expected.items()) and len(found) == len(expected)
+
+
+def test_counts_of_encoded_texts_are_added_up_in_few_rows(spark):
+    ids = np.arange(1000, 1000 + 3 * attention.PARTS, dtype="<u2")
+    texts = spark.createDataFrame([(bytearray(ids.tobytes()),)] * 5, "ids binary").repartition(3)
+    total = attention._add_up(lambda ids, sizes: [(ids[: sizes[0]], 2 * len(sizes))], 2001, texts)
+    assert np.array_equal(np.flatnonzero(total), ids) and set(total[ids]) == {10}
+
+
+def test_each_different_word_is_encoded_once():
+    subwords, encoded = attention.Subwords(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")), []
+    library = subwords.encoding
+
+    class Watched:
+        """Notes what is handed to the tokenizer."""
+
+        def __getattr__(self, name):
+            return lambda text: encoded.append(text) or getattr(library, name)(text)
+
+    subwords.encoding = Watched()
+    ids, sizes = subwords.of(next(cut_words(pa.array(["one two " * 50, "two", None]), lower=True)))
+    assert "".join(encoded).split() == ["one", "two"]
+    assert library.decode(ids.tolist()) == " one two" * 50 + "\n two\n\n" and sizes.sum() == len(ids)
+
+
 def test_text_scores_of_an_empty_table(docs):
     assert attention.text_scores(docs.limit(0)).collect() == []
 
