@@ -1,5 +1,6 @@
 """Encoding and decoding against the tokenizers library."""
 
+import json
 import os
 import random
 
@@ -36,6 +37,30 @@ def test_made_up_texts(library):
     assert (ids.to_pylist(), codec.decode(ids).to_pylist()) == expected(library, texts)
 
 
+def test_words_that_kinds_of_characters_do_not_cut(library, tmp_path):
+    rng = random.Random(7)
+    # Made-up words with contractions, marks, half syllables, controls and special tokens.
+    parts = ["'s", "'S", "'t", "'re", "'", "-", "a", "B", "12", "½", "É", "e\u0301", "h\u0331", "H\u0331", "\u1112\u1161\u11ab", "İ", "\u212a", "😀", "\u200d", "\x1c", "\x85", "\t", " ", "\n", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(20))) for _ in range(2000)]
+    assert subwords.SubwordCodec(PATH).encode(pa.array(texts)).to_pylist() == expected(library, texts)[0]
+    with open(PATH, encoding="utf-8") as file:
+        declared = json.load(file)
+    declared["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
+    other = tmp_path / "other.json"
+    other.write_text(json.dumps(declared), encoding="utf-8")
+    found = subwords.SubwordCodec(str(other)).encode(pa.array(texts)).to_pylist()
+    assert found == expected(Tokenizer.from_file(str(other)), texts)[0]
+
+
+def test_a_piece_is_encoded_once_for_all_words(monkeypatch):
+    codec, encoded = subwords.SubwordCodec(PATH), []
+    encode_pieces = codec.encode_pieces
+    monkeypatch.setattr(codec, "encode_pieces", lambda pieces: encoded.extend(pieces) or encode_pieces(pieces))
+    for text in ["harbour lantern", "Harbour, LANTERN.", "(harbour) lantern; harbour-lantern", "lantern, (harbour."]:
+        codec.encode(pa.array([text]))
+    assert sorted(encoded) == sorted(["harbour", "lantern", ",", ".", "(", ")", ";", "-"])
+
+
 def test_pairs_are_compatible_exactly_if_merging_keeps_them():
     codec = subwords.SubwordCodec(PATH)
     rng = random.Random(6)
